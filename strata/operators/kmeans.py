@@ -256,15 +256,6 @@ def _hash_uniform(seed: int, rnd: int, cols: list[Column]) -> Column:
     return (bits + F.lit(0.5)) / F.lit(float(2**53))
 
 
-def _points(model: SegmentModel, df: DataFrame) -> DataFrame:
-    """Distinct feature points with their row counts, standardized."""
-    keys = [F.col(c).cast("double").alias(c) for c in model.numeric_cols]
-    if model.category_col is not None:
-        keys.append(F.col(model.category_col))
-    grouped = df.select(*keys).groupBy(*_key_names(model)).agg(F.count("*").alias(_W))
-    return grouped.select("*", *model.z_columns())
-
-
 def _key_names(model: SegmentModel) -> list[str]:
     names = list(model.numeric_cols)
     if model.category_col is not None:
@@ -358,30 +349,42 @@ def _lloyd_pass(model: SegmentModel, points: DataFrame, centers: np.ndarray, sha
 def prepare_training(df: DataFrame, numeric_cols: list[str], category_col: str | None = None):
     """Scaling statistics, vocabulary and the weighted distinct points of ``df``.
 
-    Returns ``(template, points)``: a model without centroids and the points
-    table, checkpointed to the shared checkpoint folder so that every later
-    pass reads it instead of the input, and a lost executor does not replay
-    the input scan.  Call ``points.unpersist()`` when done.
+    The input is scanned once: it is reduced to distinct (numbers, category)
+    points with their row counts, checkpointed to the shared checkpoint
+    folder, and the mean, sample deviation and vocabulary are computed from
+    that compact table.  Every later pass reads it instead of the input, and
+    a lost executor does not replay the input scan.  Returns
+    ``(template, points)``; call ``points.unpersist()`` when done.
     """
     spark = df.sparkSession
-    aggs = []
-    for c in numeric_cols:
-        x = F.col(c).cast("double")
-        aggs += [F.avg(x).alias(f"m_{c}"), F.stddev_samp(x).alias(f"s_{c}")]
-    aggs.append(F.count("*").alias("__rows"))
-    stats = df.agg(*aggs).collect()[0]
-    if stats["__rows"] == 0:
+    ensure_checkpoint_dir(spark)
+    shell = SegmentModel(list(numeric_cols), category_col, [], [], [], [], [])
+    keys = [F.col(c).cast("double").alias(c) for c in numeric_cols]
+    if category_col is not None:
+        keys.append(F.col(category_col))
+    raw_points = df.select(*keys).groupBy(*_key_names(shell)).agg(F.count("*").alias(_W)).checkpoint(eager=True)
+    w = F.col(_W)
+    totals = raw_points.agg(
+        F.sum(w).alias("__rows"), *[(F.sum(w * F.col(c)) / F.sum(F.when(F.col(c).isNotNull(), w))).alias(f"m_{c}") for c in numeric_cols]
+    ).collect()[0]
+    if not totals["__rows"]:
         raise ValueError("cannot fit a segmentation model on empty input")
-    means = [float(stats[f"m_{c}"]) if stats[f"m_{c}"] is not None else 0.0 for c in numeric_cols]
-    sds = [float(stats[f"s_{c}"]) if stats[f"s_{c}"] is not None else None for c in numeric_cols]
+    means = [float(totals[f"m_{c}"]) if totals[f"m_{c}"] is not None else 0.0 for c in numeric_cols]
+    spread_aggs = []
+    for c, m in zip(numeric_cols, means):
+        present = F.when(F.col(c).isNotNull(), w)
+        spread_aggs += [F.sum(present * F.pow(F.col(c) - F.lit(m), 2)).alias(f"ss_{c}"), F.sum(present).alias(f"n_{c}")]
+    second = raw_points.agg(*spread_aggs).collect()[0]
+    sds: list[float | None] = []
+    for c in numeric_cols:
+        n = second[f"n_{c}"] or 0
+        sds.append(math.sqrt(second[f"ss_{c}"] / (n - 1)) if n > 1 else None)
     vocabulary: list[str] = []
     if category_col is not None:
-        vocab_rows = df.select(category_col).where(F.col(category_col).isNotNull()).distinct().collect()
-        vocabulary = sorted(r[0] for r in vocab_rows)
+        found = raw_points.select(category_col).where(F.col(category_col).isNotNull()).distinct().collect()
+        vocabulary = sorted(r[0] for r in found)
     template = SegmentModel(list(numeric_cols), category_col, means, sds, vocabulary, [], [])
-    ensure_checkpoint_dir(spark)
-    points = _points(template, df).checkpoint(eager=True)
-    return template, points
+    return template, raw_points.select("*", *template.z_columns())
 
 
 def fit_prepared(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.cleaning import clean_transactions
 from strata.operators.kmeans import SegmentModel, fit_segments
+from strata.session import spread
 from strata.sources.tables import read_table
 
 # Segmentation settings of the retail model: five clusters, at most 50 passes.
@@ -41,8 +42,8 @@ _models: dict = {}
 
 
 def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Bronze landing rows."""
-    return read_table(spark, data_dir, "raw_transactions")
+    """The Bronze landing rows, spread across cores when the input is a single small split."""
+    return spread(read_table(spark, data_dir, "raw_transactions"))
 
 
 def silver_rows(spark: SparkSession, data_dir: str, processed_at: _dt.datetime | None = None) -> DataFrame:
