@@ -194,15 +194,15 @@ class SegmentModel:
         counts = {int(r["__seg_id"]): int(r["n"]) for r in stats}
         total = sum(counts.values())
         sq = sum(float(r["sq"]) for r in stats)
-        spread = {int(r["__seg_id"]): float(r["root"]) / int(r["n"]) for r in stats if int(r["n"]) > 0}
+        mean_dist = {int(r["__seg_id"]): float(r["root"]) / int(r["n"]) for r in stats if int(r["n"]) > 0}
         return {
             "rows": [counts.get(j + 1, 0) for j in range(self.k)],
             "mean_squared_distance": sq / total if total else None,
-            "davies_bouldin_index": self._davies_bouldin(spread),
+            "davies_bouldin_index": self._davies_bouldin(mean_dist),
         }
 
-    def _davies_bouldin(self, spread: dict[int, float]) -> float | None:
-        ids = sorted(spread)
+    def _davies_bouldin(self, mean_dist: dict[int, float]) -> float | None:
+        ids = sorted(mean_dist)
         if len(ids) < 2:
             return None
         total = 0.0
@@ -212,7 +212,7 @@ class SegmentModel:
                 if i == j:
                     continue
                 dist = self.centroid_distance(i - 1, j - 1)
-                ratio = math.inf if dist == 0 else (spread[i] + spread[j]) / dist
+                ratio = math.inf if dist == 0 else (mean_dist[i] + mean_dist[j]) / dist
                 worst = max(worst, ratio)
             total += worst
         return total / len(ids)
@@ -362,7 +362,8 @@ def prepare_training(df: DataFrame, numeric_cols: list[str], category_col: str |
     keys = [F.col(c).cast("double").alias(c) for c in numeric_cols]
     if category_col is not None:
         keys.append(F.col(category_col))
-    raw_points = df.select(*keys).groupBy(*_key_names(shell)).agg(F.count("*").alias(_W)).checkpoint(eager=True)
+    grouped = df.select(*keys).groupBy(*_key_names(shell)).agg(F.count("*").alias(_W))
+    raw_points = grouped.checkpoint(eager=True)
     w = F.col(_W)
     totals = raw_points.agg(
         F.sum(w).alias("__rows"), *[(F.sum(w * F.col(c)) / F.sum(F.when(F.col(c).isNotNull(), w))).alias(f"m_{c}") for c in numeric_cols]
@@ -384,7 +385,7 @@ def prepare_training(df: DataFrame, numeric_cols: list[str], category_col: str |
         found = raw_points.select(category_col).where(F.col(category_col).isNotNull()).distinct().collect()
         vocabulary = sorted(r[0] for r in found)
     template = SegmentModel(list(numeric_cols), category_col, means, sds, vocabulary, [], [])
-    return template, raw_points.select("*", *template.z_columns())
+    return template, raw_points.select("*", *template.z_columns()).persist()
 
 
 def fit_prepared(
