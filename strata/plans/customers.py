@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.timeparts import utc_midnight_after
 from strata.operators import changes, checks, marts
 from strata.operators.checks import not_null, row_count_difference, run_checks, unique
 from strata.plans import retail
@@ -43,7 +44,7 @@ def customer_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_profile_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Silver row with the customer's tier and city as of the end of the purchase day."""
     silver = retail.silver_rows(spark, data_dir).select("transaction_id", "customer_id", "purchase_date", "amount")
-    facts = silver.withColumn("__t", F.to_timestamp(F.date_add("purchase_date", 1)))
+    facts = silver.withColumn("__t", utc_midnight_after("purchase_date", 1))
     versions = history_rows(read_table(spark, data_dir, "profile_changes"))
     joined = changes.point_in_time_lookup(facts, versions, "customer_id", "__t", ["customer_key", "loyalty_tier", "city"])
     return joined.select("transaction_id", "customer_id", "purchase_date", "amount", "customer_key", "loyalty_tier", "city")

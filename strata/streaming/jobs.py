@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.timeparts import utc_midnight_after
 from strata.operators import changes as change_ops
 from strata.operators.cleaning import SILVER_COLUMNS, clean_transactions
 from strata.operators.kmeans import SegmentModel
@@ -116,7 +117,7 @@ def run_transaction_dedupe(spark: SparkSession, landing: str, out: str, checkpoi
 def late_cutoff_sales(stream: DataFrame, grace_days: int = 2) -> DataFrame:
     """Streaming aggregate of clean revenue per purchase date; rows received after the grace period count as late."""
     cleaned = clean_transactions(stream, carry=("received_at",))
-    deadline = F.to_timestamp(F.date_add("purchase_date", grace_days + 1))
+    deadline = utc_midnight_after("purchase_date", grace_days + 1)
     on_time = F.col("received_at") < deadline
     return cleaned.groupBy("purchase_date").agg(
         F.count_if(on_time).alias("transactions"),
