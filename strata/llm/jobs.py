@@ -6,12 +6,20 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact_dedup, near_dedup
+from strata.llm import bpe, exact_dedup, main_text, near_dedup, vector_search, warc
 from strata.session import new_run_dir
 from strata.sources.tables import read_table
 
 
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives and return what reading them back gives."""
+    path = new_run_dir(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), path)
+    return warc.page_records(warc.read_archives(spark, path))
+
+
 def vocabulary() -> str:
     """The byte-level vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -22,11 +30,21 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.digest(bpe.encode_and_decode(read_table(spark, folder, "documents"), vocabulary()))
 
 
+def extract_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.main_texts(read_table(spark, folder, "pages"))
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest others of every twentieth vector."""
+    return vector_search.top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which copy of every document stays, taking the table as the first batch of a new index."""
     return exact_dedup.deduplicate(read_table(spark, folder, "documents"), new_index(spark))
