@@ -8,10 +8,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact_dedup, main_text, near_dedup, vector_search, warc
+from strata.llm import bpe, exact_dedup, main_text, near_dedup, secrets, toxicity, vector_search, warc
 from strata.session import new_run_dir
 from strata.sources.tables import read_table
 
+# The score from which a document counts as toxic.
+TOXIC_FROM = 0.7
+
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to web archives and return what reading them back gives."""
@@ -20,6 +23,19 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.page_records(warc.read_archives(spark, path))
 
 
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learnt from the labels that are not held out."""
+    labels = read_table(spark, folder, "labels")
+    scored = toxicity.toxicity(read_table(spark, folder, "documents"), labels.where(~toxicity.held_out(F.col("doc_id"))))
+    return scored.select(
+        "doc_id",
+        toxicity.held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "evidence",
+    )
+
+
 def vocabulary() -> str:
     """The byte-level vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -35,6 +51,11 @@ def extract_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     return main_text.main_texts(read_table(spark, folder, "pages"))
 
 
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document, as counts and places."""
+    return secrets.summarise(secrets.find_secrets(read_table(spark, folder, "documents")))
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
