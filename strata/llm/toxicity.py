@@ -138,11 +138,12 @@ class BlockMaxIndex:
         return found, cosine
 
     def vote(self, found: np.ndarray, cosine: np.ndarray) -> float:
-        """Share of toxic examples among the nearest, each weighted by its nearness; -1 without any."""
-        if not len(found):
-            return -1.0
-        weight = 1 / (1.05 - np.minimum(cosine, 1))
-        return float(weight @ self.toxic[found] / weight.sum())
+        """Votes of the nearest examples for toxic, each as strong as it is near; -1 without any.
+
+        What an example lacks in nearness is no vote for either label, so a text
+        that is far from all examples gets a low vote whatever their labels.
+        """
+        return float(cosine @ self.toxic[found] / len(found)) if len(found) else -1.0
 
 
 def calibrate(votes: np.ndarray, toxic: np.ndarray, weights: np.ndarray, bins: int = 20) -> tuple[np.ndarray, np.ndarray]:
