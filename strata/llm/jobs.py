@@ -8,13 +8,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact_dedup, main_text, near_dedup, secrets, toxicity, vector_search, warc
+from strata.llm import bpe, exact_dedup, main_text, mixing, near_dedup, quality, secrets, toxicity, vector_search, warc
 from strata.session import new_run_dir
 from strata.sources.tables import read_table
 
 # The score from which a document counts as toxic.
 TOXIC_FROM = 0.7
 
+# Weights of the languages in a training mixture: less English than the web has, more of the others.
+LANGUAGE_WEIGHTS = {"en": 0.50, "de": 0.20, "fr": 0.18, "es": 0.12}
+
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to web archives and return what reading them back gives."""
@@ -24,9 +27,13 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """The toxicity of every document, learnt from the labels that are not held out."""
-    labels = read_table(spark, folder, "labels")
-    scored = toxicity.toxicity(read_table(spark, folder, "documents"), labels.where(~toxicity.held_out(F.col("doc_id"))))
+    """The toxicity of every document of the folder."""
+    return toxicity_of(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def toxicity_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The toxicity of documents, learnt from the labels that are not held out."""
+    scored = toxicity.toxicity(docs, labels.where(~toxicity.held_out(F.col("doc_id"))))
     return scored.select(
         "doc_id",
         toxicity.held_out(F.col("doc_id")).alias("held_out"),
@@ -51,6 +58,25 @@ def extract_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     return main_text.main_texts(read_table(spark, folder, "pages"))
 
 
+def mix_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a mixture with the language weights reads every document."""
+    return language_mixture(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def language_mixture(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The mixture of documents, with reviewed documents as examples of their language."""
+    reviewed = docs.join(labels.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.col("lang").alias("domain"))
+    return mixing.mix(docs, reviewed, LANGUAGE_WEIGHTS)
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learnt from the labels that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~toxicity.held_out(F.col("doc_id")))
+    scored = quality.quality(read_table(spark, folder, "documents"), labels)
+    good = F.col("score") >= 0.5
+    return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", good.cast("int").alias("predicted"), good.alias("kept"))
+
+
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in every document, as counts and places."""
     return secrets.summarise(secrets.find_secrets(read_table(spark, folder, "documents")))

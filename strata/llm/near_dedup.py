@@ -27,6 +27,8 @@ BAND_BYTES = 8
 BANDS = PLACES * 2 // BAND_BYTES
 # Texts are hashed in portions of about so many bytes, which bounds a task's memory.
 PORTION = 4_000_000
+# Texts of one bucket that are compared with each other at once.
+BLOCK_NODES = 512
 
 
 def signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -87,7 +89,43 @@ def sign(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def similar(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components in one bucket whose signatures come near ``percent``.
+
+    Buckets are cut into blocks that are compared two by two, so a large one
+    neither meets in one task nor lists its pairs.  An estimate lies more than 12
+    points below the truth for about one pair in thirty thousand.
+    """
+    least = PLACES * (percent - 12) / 100
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                x, y = (
+                    {f: block.field(f).to_numpy(zero_copy_only=False) for f in ("node", "root", "n_shingles")}
+                    | {"signature": np.frombuffer(b"".join(block.field("signature").to_pylist()), np.uint16).reshape(-1, PLACES)}
+                    for block in (batch.column(c)[row].values for c in range(2))
+                )
+                for i in range(len(x["node"])):
+                    small, large = np.minimum(x["n_shingles"][i], y["n_shingles"]), np.maximum(x["n_shingles"][i], y["n_shingles"])
+                    other = np.flatnonzero((x["root"][i] != y["root"]) & (small * 100 >= large * percent))
+                    near = other[(y["signature"][other] == x["signature"][i]).sum(axis=1) >= least]
+                    if len(near):
+                        a = np.full(len(near), x["node"][i])
+                        b = y["node"][near]
+                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK_NODES))
+    blocks = (
+        placed.withColumn("block", block)
+        .groupBy("band", "key", "block")
+        .agg(F.collect_list(F.struct("node", "root", "n_shingles", "signature")).alias("nodes"))
+    )
+    x, y = blocks, blocks.select("band", "key", F.col("block").alias("other"), F.col("nodes").alias("others"))
+    return x.join(y, ["band", "key"]).where("block <= other").select("nodes", "others").mapInArrow(run, "a bigint, b bigint")
+
+
+def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose full shingle sets share ``percent`` of their union."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,8 +140,6 @@ def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                     linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
                 yield part.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stage(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "pair-texts")
     both = (
         pairs.select("a", "b")
         .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -135,27 +171,29 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
         "n_shingles",
         F.posexplode(F.array(*(F.substring("signature", i * BAND_BYTES + 1, BAND_BYTES) for i in range(BANDS)))).alias("band", "key"),
     )
-    shared = bands.groupBy("band", "key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-    buckets = stage(bands.join(shared.drop("n"), ["band", "key"]), "buckets")
-
-    # First every node against the smallest of its bucket: this settles large groups with few comparisons.
-    tried = stage(buckets.where("node > first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), "first-pairs")
-    links = stage(confirm(tried, docs, percent), "first-links")
+    shared = bands.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
+    buckets = stage(bands.join(shared, ["band", "key"]), "buckets")
+    # The node that shares most buckets is the likeliest origin of the copies around it.
+    weights = buckets.groupBy("node").agg(F.sum("size").alias("weight"))
+    buckets = stage(buckets.drop("size").join(weights, "node"), "weighted-buckets")
+    # Both sides of this join grow with the corpus, so it is a merge join at every size.
+    wanted = weights.select(F.col("node").alias("doc_id")).hint("merge")
+    texts = stage(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
+
+    # First every node against the central one of its bucket: this settles large groups with few comparisons.
+    centre = F.max(F.struct("weight", F.bitwise_not("node").alias("reversed")))
+    centres = buckets.groupBy("band", "key").agg(F.bitwise_not(centre["reversed"]).alias("centre"))
+    pair = (F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+    tried = stage(buckets.join(centres, ["band", "key"]).where("node <> centre").select(*pair).distinct(), "first-pairs")
+    links = stage(confirm(tried, texts, percent), "first-links")
     roots = connected_components(links)
 
     # Then, in buckets that still hold several components, the nodes of different components.
     placed = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    open_buckets = placed.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    placed = stage(placed.join(open_buckets.select("band", "key"), ["band", "key"]).drop("first"), "open-buckets")
-    x, y = placed.alias("x"), placed.alias("y")
-    fits = F.least("x.n_shingles", "y.n_shingles") * 100 >= F.greatest("x.n_shingles", "y.n_shingles") * percent
-    rest = (
-        x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & (F.col("x.node") < F.col("y.node")) & fits)
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
-    )
-    more = confirm(stage(rest, "other-pairs"), docs, percent)
+    several = placed.groupBy("band", "key").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    placed = placed.join(several.select("band", "key", "size"), ["band", "key"])
+    placed = stage(placed.join(signed.select(F.col("doc_id").alias("node"), *same, "signature").join(nodes, ["node", *same], "left_semi").select("node", "signature"), "node"), "open-buckets")
+    more = confirm(stage(similar(placed, percent).distinct().join(tried, ["a", "b"], "left_anti"), "other-pairs"), texts, percent)
     roots = stage(connected_components(links.unionByName(more)), "roots")
     component = F.coalesce("root", "node", "doc_id")
     return members.join(roots, "node", "left").select(

@@ -191,7 +191,8 @@ def toxicity(
     share = {label: min(1.0, examples_per_class / n) for label, n in sizes.items()}
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     chosen = labelled.where(draw < F.when(F.col("toxic") == 1, share.get(1, 1.0)).otherwise(share.get(0, 1.0)))
-    examples = stage(docs.join(chosen, "doc_id"), "toxicity-examples")
+    # At most twice examples_per_class ids, about: small enough for every executor.
+    examples = stage(docs.join(F.broadcast(chosen), "doc_id"), "toxicity-examples")
 
     known = telling_terms(examples.select("text", "toxic"), term_limit)
     counted = stage(vectors(docs, known), "toxicity-vectors")
