@@ -100,7 +100,7 @@ def similar(placed: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
+            for row, band in enumerate(batch.column(2).to_pylist()):
                 x, y = (
                     {f: block.field(f).to_numpy(zero_copy_only=False) for f in ("node", "root", "n_shingles")}
                     | {"signature": np.frombuffer(b"".join(block.field("signature").to_pylist()), np.uint16).reshape(-1, PLACES)}
@@ -109,7 +109,10 @@ def similar(placed: DataFrame, percent: int) -> DataFrame:
                 for i in range(len(x["node"])):
                     small, large = np.minimum(x["n_shingles"][i], y["n_shingles"]), np.maximum(x["n_shingles"][i], y["n_shingles"])
                     other = np.flatnonzero((x["root"][i] != y["root"]) & (small * 100 >= large * percent))
-                    near = other[(y["signature"][other] == x["signature"][i]).sum(axis=1) >= least]
+                    same = y["signature"][other] == x["signature"][i]
+                    # A pair that meets in several buckets counts in that of its first common band.
+                    first = same.reshape(len(other), BANDS, -1).all(axis=2).argmax(axis=1)
+                    near = other[(same.sum(axis=1) >= least) & (first == band)]
                     if len(near):
                         a = np.full(len(near), x["node"][i])
                         b = y["node"][near]
@@ -122,7 +125,7 @@ def similar(placed: DataFrame, percent: int) -> DataFrame:
         .agg(F.collect_list(F.struct("node", "root", "n_shingles", "signature")).alias("nodes"))
     )
     x, y = blocks, blocks.select("band", "key", F.col("block").alias("other"), F.col("nodes").alias("others"))
-    return x.join(y, ["band", "key"]).where("block <= other").select("nodes", "others").mapInArrow(run, "a bigint, b bigint")
+    return x.join(y, ["band", "key"]).where("block <= other").select("nodes", "others", "band").mapInArrow(run, "a bigint, b bigint")
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -193,7 +196,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     several = placed.groupBy("band", "key").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     placed = placed.join(several.select("band", "key", "size"), ["band", "key"])
     placed = stage(placed.join(signed.select(F.col("doc_id").alias("node"), *same, "signature").join(nodes, ["node", *same], "left_semi").select("node", "signature"), "node"), "open-buckets")
-    more = confirm(stage(similar(placed, percent).distinct().join(tried, ["a", "b"], "left_anti"), "other-pairs"), texts, percent)
+    more = confirm(stage(similar(placed, percent).join(tried, ["a", "b"], "left_anti"), "other-pairs"), texts, percent)
     roots = stage(connected_components(links.unionByName(more)), "roots")
     component = F.coalesce("root", "node", "doc_id")
     return members.join(roots, "node", "left").select(
