@@ -148,6 +148,8 @@ class BlockMaxIndex:
 
 def calibrate(votes: np.ndarray, toxic: np.ndarray, weights: np.ndarray, bins: int = 20) -> tuple[np.ndarray, np.ndarray]:
     """Edges of vote bins and the rate of toxic examples in each, never falling with the vote."""
+    # Few examples are told apart less finely: about ten with a vote for each bin.
+    bins = min(bins, max(2, int((votes >= 0).sum()) // 10))
     edges = np.array([-0.5, *np.linspace(0, 1, bins + 1)[1:-1]])
     bin_of = np.digitize(votes, edges)
     pools: list[list[float]] = []  # weight of toxic rows, weight of all rows, number of bins
