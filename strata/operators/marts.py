@@ -54,7 +54,7 @@ def utc_timestamp(c: str | Column) -> Column:
         .when(v.rlike(DATE_TEXT), F.concat(v, F.lit(" 00:00:00")))
     )
     ok = text.isNotNull() & (F.substring(v, 1, 4) != "0000")
-    return F.when(ok, F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
+    return F.when(ok, F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss XXX")))
 
 
 def stage_profiles(profiles: DataFrame) -> DataFrame:

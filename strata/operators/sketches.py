@@ -6,7 +6,7 @@ summarised map-side and only small sketches cross the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # HyperLogLog register count exponent: 2^16 registers, about 0.4% relative
@@ -55,12 +55,18 @@ def stratified_sample(df: DataFrame, by: str, fraction: float, seed: int, fracti
     """Keep each row independently with its group's probability (Bernoulli per stratum).
 
     ``fractions`` maps group values to their own probability; other groups,
-    null included, use ``fraction``.  A seeded per-row draw makes reruns on
-    the same input and layout give the same sample.
+    null included, use ``fraction``.  The draw is a hash of the seed, the row's
+    content and its number among equal rows, so the same rows give the same
+    sample however they are partitioned.  Columns whose name starts with an
+    underscore describe the run and do not count as content.
     """
     p = F.lit(float(fraction))
     if fractions:
         keys = list(fractions)
         mapping = F.create_map(*[x for k in keys for x in (F.lit(k), F.lit(float(fractions[k])))])
         p = F.coalesce(mapping[F.col(by)], p)
-    return df.where(F.rand(seed) < p)
+    content = F.xxhash64(F.lit(seed), *(c for c in df.columns if not c.startswith("_")))
+    rows = df.withColumn("__content", content)
+    copy = F.row_number().over(Window.partitionBy("__content").orderBy("__content"))
+    draw = F.pmod(F.xxhash64("__content", "__copy"), F.lit(1 << 30)) / (1 << 30)
+    return rows.withColumn("__copy", copy).where(draw < p).drop("__content", "__copy")

@@ -222,9 +222,10 @@ def customer_segment_membership(spark: SparkSession, data_dir: str) -> DataFrame
 
 def customer_level_segmentation(spark: SparkSession, data_dir: str, k: int = 5, seed: int = retail.SEGMENT_SEED) -> DataFrame:
     """k-means over customers on standardized recency, frequency and spend."""
-    silver = silver_rows(spark, data_dir).where(F.col("customer_id").isNotNull())
+    silver = silver_rows(spark, data_dir)
+    # The latest purchase counts whoever made it, known customer or not.
     as_of = silver.agg(F.max("purchase_date")).collect()[0][0]
-    customers = silver.groupBy("customer_id").agg(
+    customers = silver.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.datediff(F.lit(as_of).cast("date"), F.max("purchase_date")).cast("long").alias("recency_days"),
         F.count("*").alias("frequency"),
         F.sum(F.col("amount").cast("double")).alias("monetary"),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from strata.operators.cleaning import clean_transactions
 from strata.operators.kmeans import SegmentModel, fit_segments
-from strata.session import spread
 from strata.sources.tables import read_table
 
 # Segmentation settings of the retail model: five clusters, at most 50 passes.
@@ -42,8 +41,14 @@ _models: dict = {}
 
 
 def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Bronze landing rows, spread across cores when the input is a single small split."""
-    return spread(read_table(spark, data_dir, "raw_transactions"))
+    """The Bronze landing rows."""
+    return read_table(spark, data_dir, "raw_transactions")
+
+
+def files_state(table: DataFrame) -> tuple:
+    """A fingerprint of the files behind a table, which changes whenever they do."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count("*"), F.expr("bit_xor(xxhash64(*))")).first())
 
 
 def silver_rows(spark: SparkSession, data_dir: str, processed_at: _dt.datetime | None = None) -> DataFrame:
@@ -64,8 +69,9 @@ def fit_retail_model(silver: DataFrame, k: int = SEGMENT_K, seed: int = SEGMENT_
 
 
 def segment_model(spark: SparkSession, data_dir: str, k: int = SEGMENT_K, seed: int = SEGMENT_SEED) -> SegmentModel:
-    """The segmentation model of a data folder, trained once per application and reused."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), k, seed)
+    """The segmentation model of a data folder, reused until the landing files change."""
+    state = files_state(raw_transactions(spark, data_dir))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), state, k, seed)
     if key not in _models:
         _models[key] = fit_retail_model(silver_rows(spark, data_dir), k, seed)
     return _models[key]

@@ -70,13 +70,13 @@ def dedupe_latest_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_partitions(
     spark: SparkSession, raw: DataFrame, path: str, bound: _dt.datetime, processed_at: _dt.datetime | None = None
 ) -> list:
-    """Rebuild the Silver partitions touched by rows received after ``bound``.
+    """Rebuild the Silver partitions touched by rows received at ``bound`` or later.
 
     Touched dates are those of new rows Silver keeps; each is recomputed
     from all raw rows of that date (old and new), and only those
     partitions are overwritten.  Returns the touched dates.
     """
-    new_rows = raw.where(F.col("received_at") > F.lit(bound))
+    new_rows = raw.where(F.col("received_at") >= F.lit(bound))
     touched = cleaning.clean_transactions(new_rows).select("purchase_date").distinct()
     dates = [r[0] for r in touched.collect()]
     if dates:

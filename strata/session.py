@@ -57,16 +57,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder for one run of a job under the shared root."""
     return f"{shared_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def spread(df):
-    """Spread an input read as fewer partitions than the cluster has cores.
-
-    A small landing file can arrive as a single split, which would leave all
-    parsing to one task.  Inputs with at least one partition per core (any
-    cluster-sized table) are returned unchanged, so no shuffle is added there.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

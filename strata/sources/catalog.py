@@ -34,10 +34,10 @@ def declare_table(
     column_comments: dict[str, str] | None = None,
     partition_by: tuple[str, ...] = (),
 ) -> None:
-    """Create or replace an empty external Parquet table with a declared schema and documentation.
+    """Declare an external Parquet table over ``location``, replacing any earlier declaration.
 
-    Replacing drops only the catalog entry; the data at ``location`` is
-    managed by the writes that follow.
+    Rows already stored there stay and are part of the table; ``load_overwrite``
+    replaces them.
     """
     comments = column_comments or {}
     cols = ", ".join(

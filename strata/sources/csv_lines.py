@@ -15,11 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_QUOTED = r'"(?:[^"]|"")*"'
-_PLAIN = r'[^",][^,]*'
+# Possessive runs never go back, so fields and lines may be of any length.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_PLAIN = r'[^",][^,]*+'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})?"
 # A whole well-formed line: fields separated by commas.
-LINE_PATTERN = f"^{_FIELD}(?:,{_FIELD})*\\z"
+LINE_PATTERN = f"^{_FIELD}(?:,{_FIELD})*+\\z"
 # One field together with the comma before it (a comma is prepended to the line).
 FIELD_PATTERN = f",({_QUOTED}|{_PLAIN}|)"
 
@@ -47,7 +48,7 @@ def parse_lines(lines: DataFrame, columns: list[str], header_lines: int = 1) ->
     ``len(columns)`` fields becomes a row with ``source_file`` and
     ``line_number``; any other line is quarantined unchanged.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     body = lines.where(F.col("line_number") > header_lines).withColumn("__text", text).where(F.col("__text") != "")
     ok = F.col("__text").rlike(LINE_PATTERN)
     fields = F.when(ok, split_fields(F.col("__text")))
