@@ -111,7 +111,7 @@ def similar(placed: DataFrame, percent: int) -> DataFrame:
                     other = np.flatnonzero((x["root"][i] != y["root"]) & (small * 100 >= large * percent))
                     same = y["signature"][other] == x["signature"][i]
                     # A pair that meets in several buckets counts in that of its first common band.
-                    first = same.reshape(len(other), BANDS, -1).all(axis=2).argmax(axis=1)
+                    first = same.reshape(len(other), BANDS, PLACES // BANDS).all(axis=2).argmax(axis=1)
                     near = other[(same.sum(axis=1) >= least) & (first == band)]
                     if len(near):
                         a = np.full(len(near), x["node"][i])
