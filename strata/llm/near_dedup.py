@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
@@ -27,8 +27,11 @@ BAND_BYTES = 8
 BANDS = PLACES * 2 // BAND_BYTES
 # Texts are hashed in portions of about so many bytes, which bounds a task's memory.
 PORTION = 4_000_000
-# Texts of one bucket that are compared with each other at once.
-BLOCK_NODES = 512
+# Texts whose signatures are compared with each other at once.
+BLOCK_NODES = 1024
+# Bytes of packed shingle sets that are compared with each other at once, and distinct shingles counted in one step.
+BLOCK_BYTES = 2_000_000
+COLUMNS = 4096
 
 
 def signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -89,43 +92,117 @@ def sign(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def similar(placed: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components in one bucket whose signatures come near ``percent``.
+def block_pairs(rows: DataFrame, key: list[str], blocks: Column, columns: list[str]) -> DataFrame:
+    """Rows of each ``key`` cut into ``blocks`` blocks by their node, and every two blocks side by side.
 
-    Buckets are cut into blocks that are compared two by two, so a large one
-    neither meets in one task nor lists its pairs.  An estimate lies more than 12
-    points below the truth for about one pair in thirty thousand.
+    Returns ``nodes, others``; a block also meets itself.  Each pair of blocks is
+    a row with a join key of its own, so those of one large group spread over all tasks.
+    """
+    cut = rows.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    made = cut.groupBy(*key, "blocks", "block").agg(F.collect_list(F.struct(*columns)).alias("nodes"))
+    x = made.select(*key, "nodes", F.col("block").alias("low"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("high"))
+    y = made.select(*key, F.col("nodes").alias("others"), F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("low"), F.col("block").alias("high"))
+    return x.join(y.hint("merge"), [*key, "low", "high"]).select("nodes", "others")
+
+
+def spanning(near: np.ndarray) -> tuple[list[int], list[int]]:
+    """Rows and columns of those true cells of ``near`` that are enough to connect all it connects."""
+    rows, columns = np.ones(near.shape[0], bool), np.ones(near.shape[1], bool)
+    a, b = [], []
+    for start in np.flatnonzero(near.any(axis=1)).tolist():
+        todo = [start] if rows[start] else []
+        rows[start] = False
+        while todo:
+            i = todo.pop()
+            for j in np.flatnonzero(near[i] & columns).tolist():
+                columns[j] = False
+                reached = np.flatnonzero(near[:, j] & rows).tolist()
+                rows[reached] = False
+                todo += reached
+                a += [i, *reached]
+                b += [j] * (1 + len(reached))
+    return a, b
+
+
+def fields(blocks: pa.ListArray, row: int, packed: str, dtype: type) -> dict[str, np.ndarray]:
+    """The columns of one block; ``packed`` holds binary values, which are joined."""
+    block = blocks[row].values
+    numbers = {f.name: block.field(f.name).to_numpy(zero_copy_only=False) for f in block.type if f.name != packed}
+    return numbers | {packed: np.frombuffer(b"".join(block.field(packed).to_pylist()), dtype)}
+
+
+def similar(pairs: DataFrame, percent: int) -> DataFrame:
+    """Connect nodes of different components in two blocks whose signatures come near ``percent``.
+
+    An estimate lies more than 12 points below the truth for about one pair in
+    thirty thousand.
     """
     least = PLACES * (percent - 12) / 100
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, band in enumerate(batch.column(2).to_pylist()):
-                x, y = (
-                    {f: block.field(f).to_numpy(zero_copy_only=False) for f in ("node", "root", "n_shingles")}
-                    | {"signature": np.frombuffer(b"".join(block.field("signature").to_pylist()), np.uint16).reshape(-1, PLACES)}
-                    for block in (batch.column(c)[row].values for c in range(2))
-                )
-                for i in range(len(x["node"])):
+            for row in range(batch.num_rows):
+                x, y = (fields(batch.column(c), row, "signature", np.uint16) for c in range(2))
+                first, second = x["signature"].reshape(-1, PLACES), y["signature"].reshape(-1, PLACES)
+                near = np.zeros((len(first), len(second)), bool)
+                for i in range(len(first)):
                     small, large = np.minimum(x["n_shingles"][i], y["n_shingles"]), np.maximum(x["n_shingles"][i], y["n_shingles"])
                     other = np.flatnonzero((x["root"][i] != y["root"]) & (small * 100 >= large * percent))
-                    same = y["signature"][other] == x["signature"][i]
-                    # A pair that meets in several buckets counts in that of its first common band.
-                    first = same.reshape(len(other), BANDS, PLACES // BANDS).all(axis=2).argmax(axis=1)
-                    near = other[(same.sum(axis=1) >= least) & (first == band)]
-                    if len(near):
-                        a = np.full(len(near), x["node"][i])
-                        b = y["node"][near]
-                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK_NODES))
-    blocks = (
-        placed.withColumn("block", block)
-        .groupBy("band", "key", "block")
-        .agg(F.collect_list(F.struct("node", "root", "n_shingles", "signature")).alias("nodes"))
-    )
-    x, y = blocks, blocks.select("band", "key", F.col("block").alias("other"), F.col("nodes").alias("others"))
-    return x.join(y, ["band", "key"]).where("block <= other").select("nodes", "others", "band").mapInArrow(run, "a bigint, b bigint")
+                    near[i, other] = (second[other] == first[i]).sum(axis=1) >= least
+                a, b = spanning(near)
+                yield pa.RecordBatch.from_arrays([pa.array(x["node"][a]), pa.array(y["node"][b])], names=["a", "b"])
+
+    return pairs.mapInArrow(run, "a bigint, b bigint")
+
+
+def with_shingles(texts: DataFrame) -> DataFrame:
+    """Replace the texts (``node, root, cluster, text``) by their packed shingle sets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in portions(batch, 3):
+                found, bounds = shingle_sets(part.column(3))
+                packed = [found[i:j].tobytes() for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(packed, pa.binary())], names=["node", "root", "cluster", "shingles"])
+
+    return texts.select("node", "root", "cluster", "text").mapInArrow(run, "node bigint, root bigint, cluster bigint, shingles binary")
+
+
+def shared_sizes(x: np.ndarray, x_sizes: np.ndarray, y: np.ndarray, y_sizes: np.ndarray) -> np.ndarray:
+    """How many shingles each set of one block shares with each set of another."""
+    common = np.intersect1d(x, y)
+    shared = np.zeros((len(x_sizes), len(y_sizes)), np.float32)
+    sides = []
+    for values, sizes in ((x, x_sizes), (y, y_sizes)):
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        hit = np.isin(values, common)
+        place, owner = np.searchsorted(common, values[hit]), owner[hit]
+        order = np.argsort(place, kind="stable")
+        sides.append((place[order], owner[order], len(sizes)))
+    for start in range(0, len(common), COLUMNS):
+        tables = []
+        for place, owner, n in sides:
+            low, high = np.searchsorted(place, [start, start + COLUMNS])
+            table = np.zeros((n, COLUMNS), np.float32)
+            table[owner[low:high], place[low:high] - start] = 1
+            tables.append(table)
+        shared += tables[0] @ tables[1].T
+    return shared.astype(np.int64)
+
+
+def linked(pairs: DataFrame, percent: int) -> DataFrame:
+    """Links between components in two blocks, from full shingle sets that share ``percent`` of their union."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                x, y = (fields(batch.column(c), row, "shingles", np.uint64) for c in range(2))
+                shared = shared_sizes(x["shingles"], x["size"], y["shingles"], y["size"])
+                union = x["size"][:, None] + y["size"] - shared
+                a, b = spanning((100 * shared >= percent * union) & (x["root"][:, None] != y["root"]))
+                yield pa.RecordBatch.from_arrays([pa.array(x["node"][a]), pa.array(y["node"][b])], names=["a", "b"])
+
+    return pairs.mapInArrow(run, "a bigint, b bigint")
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -191,12 +268,19 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     links = stage(confirm(tried, texts, percent), "first-links")
     roots = connected_components(links)
 
-    # Then, in buckets that still hold several components, the nodes of different components.
+    # Then, in buckets that still hold several components, signatures show which nodes of different
+    # components may be linked.  These form clusters, in which full shingle sets decide.
     placed = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     several = placed.groupBy("band", "key").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     placed = placed.join(several.select("band", "key", "size"), ["band", "key"])
-    placed = stage(placed.join(signed.select(F.col("doc_id").alias("node"), *same, "signature").join(nodes, ["node", *same], "left_semi").select("node", "signature"), "node"), "open-buckets")
-    more = confirm(stage(similar(placed, percent).join(tried, ["a", "b"], "left_anti"), "other-pairs"), texts, percent)
+    placed = stage(placed.join(distinct.select(F.col("doc_id").alias("node"), "signature"), "node"), "open-buckets")
+    pairs = block_pairs(placed, ["band", "key"], F.ceil(F.col("size") / BLOCK_NODES), ["node", "root", "n_shingles", "signature"])
+    clusters = connected_components(similar(pairs, percent)).select("node", F.col("root").alias("cluster"))
+    clustered = texts.withColumnRenamed("doc_id", "node").join(clusters, "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sets = stage(with_shingles(clustered).withColumn("size", F.expr("cast(length(shingles) / 8 as bigint)")), "cluster-sets")
+    needed = sets.groupBy("cluster").agg(F.ceil(F.greatest(F.sum("size") * 8 / BLOCK_BYTES, F.count("*") / BLOCK_NODES)).alias("needed"))
+    pairs = block_pairs(sets.join(needed, "cluster"), ["cluster"], F.col("needed"), ["node", "root", "size", "shingles"])
+    more = stage(linked(pairs, percent), "other-links")
     roots = stage(connected_components(links.unionByName(more)), "roots")
     component = F.coalesce("root", "node", "doc_id")
     return members.join(roots, "node", "left").select(
