@@ -99,7 +99,8 @@ def block_pairs(rows: DataFrame, key: list[str], blocks: Column, columns: list[s
     a row with a join key of its own, so those of one large group spread over all tasks.
     """
     cut = rows.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    made = cut.groupBy(*key, "blocks", "block").agg(F.collect_list(F.struct(*columns)).alias("nodes"))
+    # Without this, rows that are already dealt by key would stay so, a large group in one task.
+    made = cut.repartition(*key, "block").groupBy(*key, "blocks", "block").agg(F.collect_list(F.struct(*columns)).alias("nodes"))
     x = made.select(*key, "nodes", F.col("block").alias("low"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("high"))
     y = made.select(*key, F.col("nodes").alias("others"), F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("low"), F.col("block").alias("high"))
     return x.join(y.hint("merge"), [*key, "low", "high"]).select("nodes", "others")
