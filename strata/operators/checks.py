@@ -86,14 +86,13 @@ def run_checks(suites: list[tuple[DataFrame, list[Check]]], on_failure: str = "r
 def orphan_check(name: str, child: DataFrame, fk: Column, parent: DataFrame, pk: str) -> DataFrame:
     """Rows of ``child`` whose non-null key matches no ``pk`` of ``parent``, as one check row.
 
-    A left-anti join against the distinct parent keys: broadcast when the
-    planner sees a small parent, otherwise a shuffle join with adaptive skew
-    handling for hot child keys.
+    Child rows are counted per key before the anti-join, so a key with very
+    many rows enters it as one.
     """
-    keys = child.select(fk.alias("__fk")).where(F.col("__fk").isNotNull())
+    keys = child.select(fk.alias("__fk")).where(F.col("__fk").isNotNull()).groupBy("__fk").agg(F.count("*").alias("__rows"))
     parents = parent.select(F.col(pk).alias("__pk")).distinct()
     orphans = keys.join(parents, keys["__fk"] == parents["__pk"], "left_anti")
-    return orphans.agg(F.count("*").alias("violations")).select(
+    return orphans.agg(F.coalesce(F.sum("__rows"), F.lit(0).cast("long")).alias("violations")).select(
         F.lit(name).alias("check_name"), (F.col("violations") == 0).alias("passed"), "violations"
     )
 

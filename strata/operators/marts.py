@@ -127,7 +127,10 @@ def transaction_fact(silver: DataFrame, profiles: DataFrame, categories: DataFra
 
 
 def transaction_wide(silver: DataFrame, profiles: DataFrame, changes: DataFrame) -> DataFrame:
-    """Silver rows with customer attributes, change counts and per-customer totals, never multiplied."""
+    """Silver rows with customer attributes, change counts and per-customer totals, never multiplied.
+
+    All of these are gathered in one row per customer first, so the Silver rows are joined once.
+    """
     attrs = latest_row_per_key(
         profiles, "customer_id", "updated_at", ["customer_id", "updated_at", "customer_key", "loyalty_tier", "country_code"]
     ).drop("updated_at")
@@ -137,12 +140,8 @@ def transaction_wide(silver: DataFrame, profiles: DataFrame, changes: DataFrame)
         .groupBy("customer_id")
         .agg(F.count("*").alias("customer_transactions"), F.sum("amount").cast("decimal(38,9)").alias("customer_spend"))
     )
-    joined = (
-        silver.select("transaction_id", "customer_id", "purchase_date", "amount")
-        .join(attrs, "customer_id", "left")
-        .join(change_counts, "customer_key", "left")
-        .join(totals, "customer_id", "left")
-    )
+    per_customer = totals.join(attrs, "customer_id", "left").join(change_counts, "customer_key", "left")
+    joined = silver.select("transaction_id", "customer_id", "purchase_date", "amount").join(per_customer, "customer_id", "left")
     return joined.select(
         "transaction_id",
         "customer_id",
