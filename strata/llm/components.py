@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from strata.llm.staging import stage
 
 
+def are_stars(edges: DataFrame) -> bool:
+    """Whether every node of ``edges`` (``a > b``) either hangs under one node or carries others, never both."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("carries")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("hangs"), F.lit(1).alias("carries"))
+    )
+    uses = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("carries").alias("carries"))
+    return uses.where("hangs > 1 or hangs = 1 and carries = 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of ``links`` (``a``, ``b``) with the smallest node it can reach.
 
@@ -19,8 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = stage(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
     )
-    state = None
-    while True:
+    while not are_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
         larger = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
@@ -30,9 +38,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         low = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a > b")
         edges = stage(smaller.unionByName(low.select("a", F.col("low").alias("b"))).distinct(), "small-star")
-        now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if now == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
-            )
-        state = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    )

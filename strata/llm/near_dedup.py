@@ -282,7 +282,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     needed = sets.groupBy("cluster").agg(F.ceil(F.greatest(F.sum("size") * 8 / BLOCK_BYTES, F.count("*") / BLOCK_NODES)).alias("needed"))
     pairs = block_pairs(sets.join(needed, "cluster"), ["cluster"], F.col("needed"), ["node", "root", "size", "shingles"])
     more = stage(linked(pairs, percent), "other-links")
-    roots = stage(connected_components(links.unionByName(more)), "roots")
+    # The components so far are stars already, so only the new links have to be worked in.
+    known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    roots = stage(connected_components(known.unionByName(more)), "roots")
     component = F.coalesce("root", "node", "doc_id")
     return members.join(roots, "node", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
