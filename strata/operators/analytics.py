@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 AMOUNT_SUM_TYPE = "decimal(38,9)"
@@ -206,3 +206,55 @@ def clean_profile(silver: DataFrame) -> DataFrame:
         F.count_if(F.col("amount") <= 0).alias("invalid_amounts"),
         F.count_distinct("item_category").alias("distinct_categories"),
     )
+
+
+def category_affinity(silver: DataFrame, categories: tuple[str, ...]) -> DataFrame:
+    """Customers who bought from each and from both of every two ``categories``, with support and lift.
+
+    A customer's categories are the bits of one number, so the pairs are counted
+    over the few distinct numbers and no pair of purchases is ever formed.
+    """
+    names = sorted(categories)
+    bit = F.lit(0)
+    for i, name in enumerate(names):
+        bit = F.when(F.col("item_category") == name, 1 << i).otherwise(bit)
+    bought = silver.where(F.col("customer_id").isNotNull() & F.col("item_category").isin(*names))
+    kinds = bought.groupBy("customer_id").agg(F.bit_or(bit).alias("bits")).groupBy("bits").agg(F.count("*").alias("n"))
+
+    def buyers(bits: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("bits").bitwiseAND(bits) == bits, F.col("n"))), F.lit(0))
+
+    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1, len(names))]
+    row = [
+        F.struct(
+            F.lit(names[i]).alias("category_a"),
+            F.lit(names[j]).alias("category_b"),
+            buyers(1 << i).alias("customers_a"),
+            buyers(1 << j).alias("customers_b"),
+            buyers(1 << i | 1 << j).alias("customers_both"),
+            buyers(0).alias("n"),
+        )
+        for i, j in pairs
+    ]
+    both, each = F.col("customers_both").cast("double"), F.col("customers_a").cast("double") * F.col("customers_b")
+    counts = kinds.agg(F.array(*row).alias("pairs")).select(F.inline("pairs"))
+    return counts.withColumns({"support": F.try_divide(both, F.col("n")), "lift": F.try_divide(both * F.col("n"), each)}).drop("n")
+
+
+def dedupe_report(silver: DataFrame) -> DataFrame:
+    """Per source file: Silver rows, those a dedupe by latest delivery removes, and those replayed by their own file.
+
+    Of each id one row of its latest delivery stays, from the first file if
+    several hold it then; rows without id all stay.
+    """
+    held = silver.groupBy("transaction_id", "source_file", "received_at").agg(F.count("*").alias("rows"))
+    by_file = held.groupBy("transaction_id", "source_file").agg(
+        F.sum("rows").alias("rows"), F.max("received_at").alias("last"), F.max_by("rows", "received_at").alias("last_rows")
+    )
+    newest = by_file.where("transaction_id is not null").groupBy("transaction_id").agg(F.max("last").alias("newest"))
+    stays = by_file.join(newest, "transaction_id").where("last = newest").groupBy("transaction_id").agg(F.min("source_file").alias("stays_in"))
+    removed = F.when(F.col("transaction_id").isNull(), 0).otherwise(F.col("rows") - F.col("source_file").eqNullSafe(F.col("stays_in")).cast("int"))
+    replayed = F.when(F.col("transaction_id").isNull(), 0).otherwise(F.col("rows") - F.col("last_rows"))
+    return by_file.join(stays, "transaction_id", "left").groupBy("source_file").agg(
+        F.sum("rows").alias("silver_rows"), F.sum(removed).alias("removed_rows"), F.sum(replayed).alias("replayed_rows")
+    )

@@ -13,8 +13,8 @@ Scale design
 * A centroid's category part is a vector of shares ``p``.  A row's squared
   distance is ``sum((z - c)^2) + sum(p^2) + [category known] * (1 - 2 p[category])``,
   so no vector column is ever built.  The per-category term comes from a
-  vocabulary table (one row per category, ``k`` numbers) that is broadcast
-  after checking its size; past the limit it is joined by shuffle, where
+  vocabulary table (one row per category, ``k`` numbers).  Spark broadcasts it
+  where its size in bytes allows; otherwise it is joined by shuffle, where
   adaptive execution splits hot categories.
 * k-means++ seeding picks each centre with one aggregate: every point draws
   ``-ln(u) / (weight * d2)`` from a hash of (seed, round, point) and the least
@@ -31,15 +31,12 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.session import ensure_checkpoint_dir
 
-# Largest vocabulary joined by broadcast; larger vocabularies are shuffle-joined.
-BROADCAST_VOCABULARY_LIMIT = 1_000_000
-
 # Centres are rounded to this many places after each pass, so that the order
 # of floating-point summation cannot flip an assignment between runs.
 CENTRE_DECIMALS = 9
@@ -86,14 +83,9 @@ class SegmentModel:
 
     def _vocabulary_frame(self, spark: SparkSession, shares: np.ndarray) -> DataFrame:
         adjust = (1.0 - 2.0 * shares).T if len(self.vocabulary) else np.zeros((0, len(shares)))
-        rows = [(cat, [float(v) for v in adjust[i]]) for i, cat in enumerate(self.vocabulary)]
-        schema = T.StructType(
-            [T.StructField(_CAT, T.StringType(), False), T.StructField(_ADJ, T.ArrayType(T.DoubleType()), False)]
-        )
-        frame = spark.createDataFrame(rows, schema)
-        if len(self.vocabulary) <= BROADCAST_VOCABULARY_LIMIT:
-            frame = F.broadcast(frame)
-        return frame
+        table = pa.table({_CAT: pa.array(self.vocabulary, pa.string()), _ADJ: pa.array(adjust.tolist(), pa.list_(pa.float64()))})
+        # Of an Arrow table Spark knows the size, so it can choose the join.
+        return spark.createDataFrame(table)
 
     def _with_distances(self, df: DataFrame, centers: np.ndarray, shares: np.ndarray, z_ready: bool) -> DataFrame:
         """Add ``__seg_d2`` (array of k squared distances) to ``df``.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,10 +14,13 @@ from strata.operators.cleaning import clean_transactions
 from strata.operators.kmeans import SegmentModel, fit_prepared, kmeanspp_seeds, prepare_training
 from strata.plans import retail
 from strata.plans import silver as silver_jobs
+from strata.plans.bronze import ensure_layers
 from strata.plans.retail import GOLD_COLUMNS, segment_model, silver_rows, training_frame
-from strata.session import ensure_checkpoint_dir, new_run_dir, shared_root
+from strata.session import ensure_checkpoint_dir, new_run_dir
 from strata.sources import storage
+from strata.sources.catalog import publish_table
 
+GOLD_TABLE = "gold.analytics_customer_segments"
 GOLD_PARTITION = ("purchase_date",)
 GOLD_CLUSTER = ("customer_segment", "item_category")
 
@@ -34,15 +38,9 @@ SHARE_TYPE = T.ArrayType(T.StructType([T.StructField("category", T.StringType())
 VALUE_TYPE = T.ArrayType(T.StructType([T.StructField("category", T.StringType()), T.StructField("value", T.DoubleType())]))
 
 
-def model_path(spark: SparkSession, name: str = "customer_segments") -> str:
-    """Where a named model is stored; saving again replaces it."""
-    return f"{shared_root(spark)}/models/{name}"
-
-
 def segment_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train (k=5, k-means++, standardized amount) and store the model; one row per centroid."""
     model = segment_model(spark, data_dir)
-    model.save(spark, model_path(spark))
     units = model.original_units()
     rows = [
         (
@@ -79,8 +77,8 @@ def feature_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = silver_rows(spark, data_dir)
     vocabulary = sorted(r[0] for r in silver.select("item_category").where("item_category IS NOT NULL").distinct().collect())
     size = len(vocabulary)
-    index = spark.createDataFrame(list(enumerate(vocabulary)), "category_index int, item_category string")
-    joined = silver.select("transaction_id", "item_category").join(F.broadcast(index), "item_category", "left")
+    index = spark.createDataFrame(pa.table({"category_index": pa.array(range(size), pa.int32()), "item_category": pa.array(vocabulary, pa.string())}))
+    joined = silver.select("transaction_id", "item_category").join(index, "item_category", "left")
     one_hot = F.transform(
         F.array_repeat(F.lit(0.0), size), lambda x, i: F.when(i == F.col("category_index"), F.lit(1.0)).otherwise(x)
     )
@@ -160,11 +158,26 @@ def write_gold(gold: DataFrame, path: str) -> str:
     return storage.write_table(gold, path, GOLD_PARTITION, GOLD_CLUSTER)
 
 
+def publish_gold(gold: DataFrame, path: str) -> DataFrame:
+    """Store Gold under ``path`` and make it the content of ``gold.analytics_customer_segments``."""
+    spark = gold.sparkSession
+    write_gold(gold, path)
+    ensure_layers(spark)
+    return publish_table(
+        spark,
+        GOLD_TABLE,
+        path,
+        gold.schema,
+        "Every Silver purchase with the segment that the stored model puts it in",
+        {"layer": "gold", "model": "kmeans_v1"},
+        GOLD_PARTITION,
+        GOLD_CLUSTER,
+    )
+
+
 def gold_segment_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every Silver row with the model and write the Gold table; returns the stored rows."""
-    path = f"{new_run_dir(spark, 'gold')}/gold/analytics_customer_segments"
-    write_gold(retail.gold_rows(spark, data_dir), path)
-    return storage.read_ordered(spark, path, GOLD_COLUMNS)
+    """Score every Silver row into the table ``gold.analytics_customer_segments``; returns the stored rows."""
+    return publish_gold(retail.gold_rows(spark, data_dir), f"{new_run_dir(spark, 'gold')}/gold/analytics_customer_segments")
 
 
 def segment_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import profiling, reports
-from strata.operators.cleaning import SILVER_COLUMNS, clean_transactions
+from strata.operators.cleaning import clean_transactions
 from strata.plans import bronze, gold, quality, retail
 from strata.plans import silver as silver_jobs
 from strata.session import new_run_dir
@@ -40,17 +40,13 @@ def run_pipeline(
     out["bronze"] = landed
     out["raw_profile"] = _store(spark, profiling.raw_profile(landed), f"{root}/bronze/reports/raw_profile")
 
-    silver_path = f"{root}/silver/cleaned_transactions"
-    silver_jobs.write_silver(clean_transactions(landed, at), silver_path)
-    silver = storage.read_ordered(spark, silver_path, SILVER_COLUMNS)
+    silver = silver_jobs.publish_silver(clean_transactions(landed, at), f"{root}/silver/cleaned_transactions")
     out["silver"] = silver
 
     model = retail.fit_retail_model(silver, k, seed)
     model.save(spark, f"{root}/gold/models/customer_segments")
 
-    gold_path = f"{root}/gold/analytics_customer_segments"
-    gold.write_gold(retail.score(silver, model, at), gold_path)
-    scored = storage.read_ordered(spark, gold_path, retail.GOLD_COLUMNS)
+    scored = gold.publish_gold(retail.score(silver, model, at), f"{root}/gold/analytics_customer_segments")
     out["gold"] = scored
 
     metrics = model.evaluate(retail.training_frame(silver))

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from strata.functions.parsing import ACCEPTED_CATEGORIES, is_number_text, parse_decimal, strip
 from strata.operators import checks
 from strata.operators.checks import accepted_values, not_null, run_checks, satisfies, unique
+from strata.operators.cleaning import clean_transactions, latest_per_id
 from strata.plans import retail
+from strata.session import new_run_dir
+from strata.sources.storage import write_table
 from strata.sources.tables import read_table
 
 # Digits-only text, for numeric references stored as text.
@@ -117,3 +120,23 @@ def lineitem_orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
             checks.orphan_check("lineitem_has_part", lineitem, F.col("l_partkey"), read_table(spark, data_dir, "part"), "p_partkey"),
         ]
     )
+
+
+def certified_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the Silver rows that pass every check, once per id, and quarantine the others under what they fail."""
+    silver = clean_transactions(retail.raw_transactions(spark, data_dir), carry=("received_at",)).drop("_processed_at")
+    category = F.col("item_category")
+    rules = {
+        "no_null_transaction_id": F.col("transaction_id").isNull(),
+        "no_null_customer_id": F.col("customer_id").isNull(),
+        "days_to_first_purchase_non_negative": F.col("days_to_first_purchase") < 0,
+        "valid_item_categories": category.isNotNull() & ~category.isin(*ACCEPTED_CATEGORIES),
+    }
+    failed = F.array_compact(F.array(*(F.when(broken, F.lit(name)) for name, broken in rules.items())))
+    checked = silver.withColumn("failed_checks", failed)
+    root = new_run_dir(spark, "certified")
+    write_table(checked.where(F.size("failed_checks") > 0), f"{root}/silver/uncertified_transactions")
+    write_table(latest_per_id(checked.where(F.size("failed_checks") == 0).drop("failed_checks")), f"{root}/silver/certified_transactions")
+    certified = spark.read.parquet(f"{root}/silver/certified_transactions")
+    run_checks([(certified, silver_checks())], on_failure="raise")
+    return certified

@@ -7,12 +7,15 @@ and rules as arguments.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.cleaning import clean_transactions
 from strata.operators.kmeans import SegmentModel, fit_segments
+from strata.session import shared_root
+from strata.sources.storage import is_complete
 from strata.sources.tables import read_table
 
 # Segmentation settings of the retail model: five clusters, at most 50 passes.
@@ -37,8 +40,6 @@ GOLD_COLUMNS = (
     "_predicted_at",
 )
 
-_models: dict = {}
-
 
 def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze landing rows."""
@@ -69,12 +70,17 @@ def fit_retail_model(silver: DataFrame, k: int = SEGMENT_K, seed: int = SEGMENT_
 
 
 def segment_model(spark: SparkSession, data_dir: str, k: int = SEGMENT_K, seed: int = SEGMENT_SEED) -> SegmentModel:
-    """The segmentation model of a data folder, reused until the landing files change."""
+    """The stored segmentation model of a data folder.
+
+    It is trained and stored once for each state of the landing files; changed
+    files have a model of their own.
+    """
     state = files_state(raw_transactions(spark, data_dir))
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), state, k, seed)
-    if key not in _models:
-        _models[key] = fit_retail_model(silver_rows(spark, data_dir), k, seed)
-    return _models[key]
+    name = hashlib.sha256(repr((state, k, seed)).encode()).hexdigest()[:16]
+    path = f"{shared_root(spark)}/models/customer_segments-{name}"
+    if not is_complete(spark, path):
+        fit_retail_model(silver_rows(spark, data_dir), k, seed).save(spark, path)
+    return SegmentModel.load(spark, path)
 
 
 def score(silver: DataFrame, model: SegmentModel, predicted_at: _dt.datetime | None = None) -> DataFrame:

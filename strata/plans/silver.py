@@ -7,12 +7,16 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.parsing import ACCEPTED_CATEGORIES
 from strata.operators import analytics, cleaning, sketches
+from strata.plans.bronze import ensure_layers
 from strata.plans.retail import raw_transactions, silver_rows
 from strata.session import new_run_dir
 from strata.sources import storage
+from strata.sources.catalog import publish_table
 from strata.sources.tables import RAW_COLUMNS
 
+SILVER_TABLE = "silver.cleaned_transactions"
 SILVER_PARTITION = ("purchase_date",)
 SILVER_CLUSTER = ("item_category",)
 MONTHLY_COLUMNS = (*cleaning.SILVER_COLUMNS, "purchase_month")
@@ -30,15 +34,30 @@ def write_silver(silver: DataFrame, path: str) -> str:
     return storage.write_table(silver, path, SILVER_PARTITION, SILVER_CLUSTER)
 
 
+def publish_silver(silver: DataFrame, path: str) -> DataFrame:
+    """Store Silver under ``path`` and make it the content of ``silver.cleaned_transactions``."""
+    spark = silver.sparkSession
+    write_silver(silver, path)
+    ensure_layers(spark)
+    return publish_table(
+        spark,
+        SILVER_TABLE,
+        path,
+        silver.schema,
+        "Typed purchases with a positive amount and a real date, one row per landed record that has both",
+        {"layer": "silver", "source": "bronze"},
+        SILVER_PARTITION,
+        SILVER_CLUSTER,
+    )
+
+
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return storage.read_ordered(spark, path, cleaning.SILVER_COLUMNS)
 
 
 def silver_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the landed rows and write the Silver table; returns the stored rows."""
-    path = f"{new_run_dir(spark, 'silver')}/silver/cleaned_transactions"
-    write_silver(silver_rows(spark, data_dir), path)
-    return read_silver(spark, path)
+    """Clean the landed rows into the table ``silver.cleaned_transactions``; returns the stored rows."""
+    return publish_silver(silver_rows(spark, data_dir), f"{new_run_dir(spark, 'silver')}/silver/cleaned_transactions")
 
 
 def silver_clean_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,3 +175,13 @@ def heavy_hitter_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_sample_by_category(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
     return sketches.stratified_sample(silver_rows(spark, data_dir), "item_category", 0.01, seed)
+
+
+def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the same customers buy from two categories, for every pair of accepted categories."""
+    return analytics.category_affinity(silver_rows(spark, data_dir), ACCEPTED_CATEGORIES)
+
+
+def silver_dedupe_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file, how many Silver rows a dedupe by latest delivery removes."""
+    return analytics.dedupe_report(cleaning.clean_transactions(raw_transactions(spark, data_dir), carry=("source_file", "received_at")))

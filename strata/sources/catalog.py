@@ -6,10 +6,16 @@ folder, so that data survives the catalog and reruns only re-declare them.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# The table property that names the columns its files are sorted by.
+CLUSTER_PROPERTY = "clustered_by"
+
+
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -53,6 +59,42 @@ def declare_table(
     )
 
 
+def publish_table(
+    spark: SparkSession,
+    name: str,
+    location: str,
+    schema: T.StructType,
+    description: str,
+    labels: dict[str, str],
+    partition_by: tuple[str, ...] = (),
+    cluster_by: tuple[str, ...] = (),
+) -> DataFrame:
+    """Let ``name`` stand for the finished files under ``location`` and return the table's rows.
+
+    Readers of the name see the earlier files until then and all of the new ones
+    after.  The returned rows are tied to these files, whatever the name stands for later.
+    """
+    labels = {**labels, CLUSTER_PROPERTY: ",".join(cluster_by)}
+    declare_table(spark, name, schema, location, description, labels, partition_by=partition_by)
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+    return spark.read.schema(schema).parquet(location).select(*schema.names)
+
+
+def set_retention(spark: SparkSession, layer: str, table_days: int | None, partition_days: int | None) -> None:
+    """Set for how many days a layer keeps tables and partitions by default; None keeps them for ever."""
+    values = {"table_days": table_days, "partition_days": partition_days}
+    props = _props({k: "forever" if v is None else str(v) for k, v in values.items()})
+    spark.sql(f"ALTER SCHEMA `{layer}` SET DBPROPERTIES ({props})")
+
+
+def retention(spark: SparkSession, layer: str) -> tuple[int | None, int | None]:
+    """The days a layer keeps tables and partitions by default, as its catalog entry has them."""
+    rows = spark.sql(f"DESCRIBE SCHEMA EXTENDED `{layer}`").where("info_name = 'Properties'").collect()
+    found = dict(re.findall(r"(table_days|partition_days),\s*(\d+)", rows[0]["info_value"] if rows else ""))
+    return tuple(int(found[k]) if k in found else None for k in ("table_days", "partition_days"))
+
+
 def load_overwrite(df: DataFrame, table: str) -> None:
     """Replace a declared table's rows, keeping its definition (columns are matched by name)."""
     spark = df.sparkSession

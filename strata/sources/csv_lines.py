@@ -12,7 +12,7 @@ projection over the line table (no Python per row, no shuffle):
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Possessive runs never go back, so fields and lines may be of any length.
@@ -55,7 +55,30 @@ def parse_lines(lines: DataFrame, columns: list[str], header_lines: int = 1) ->
     staged = body.withColumn("__fields", fields)
     good = F.col("__fields").isNotNull() & (F.size("__fields") == len(columns))
     rows = staged.where(good).select(
-        *[F.col("__fields")[i].alias(c) for i, c in enumerate(columns)], "source_file", F.col("line_number").cast("long")
+        *[F.get("__fields", F.lit(i)).alias(c) for i, c in enumerate(columns)], "source_file", F.col("line_number").cast("long")
     )
     quarantine = staged.where(~good).select("source_file", F.col("line_number").cast("long"), "line")
     return rows, quarantine
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files under ``path`` as (source_file, line_number, line).
+
+    Large files are read in several splits; a line's number is its place in its
+    split plus the lines of the splits before.  A file is called by its own name,
+    or by that of its folder where the folder is named ``source_file=...``.
+    """
+    found = spark.read.text(path, lineSep="\n")
+    name = F.col("source_file").cast("string") if "source_file" in found.columns else F.col("_metadata.file_name")
+    lines = found.select(
+        name.alias("source_file"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    splits = lines.groupBy("file", "start").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file", "start", "first", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("earlier"))
+    number = F.col("place") - F.col("first") + F.col("earlier") + 1
+    return lines.join(offsets, ["file", "start"]).select("source_file", number.alias("line_number"), "line")

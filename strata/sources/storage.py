@@ -55,6 +55,12 @@ def read_ordered(spark: SparkSession, path: str, columns: tuple[str, ...]) -> Da
     return spark.read.parquet(path).select(*columns)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a finished write left its success mark under ``path``."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of a partition column, from the folder names under ``path``."""
     jvm = spark.sparkContext._jvm
