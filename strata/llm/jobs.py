@@ -63,10 +63,10 @@ def mix_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_mixture(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
 
 
-def language_mixture(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The mixture of documents, with reviewed documents as examples of their language."""
-    reviewed = docs.join(labels.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.col("lang").alias("domain"))
-    return mixing.mix(docs, reviewed, LANGUAGE_WEIGHTS)
+def language_mixture(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The mixture of documents told apart by ``id_col``, with reviewed documents as examples of their language."""
+    reviewed = docs.join(labels.select("doc_id"), "doc_id", "left_semi").select(F.col(id_col).alias("doc_id"), F.col("lang").alias("domain"))
+    return mixing.mix(docs, reviewed, LANGUAGE_WEIGHTS, id_col=id_col)
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
