@@ -71,6 +71,11 @@ def describe(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, f"{kept}, content array<double>, layout array<double>")
 
 
+def slots(values: int) -> int:
+    """Places for hashed metadata: at least 32 for each value, so that few share one, up to what a model can hold."""
+    return 1 << min(18, max(6, (32 * values - 1).bit_length()))
+
+
 def margin(model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:
     """Add a model's log-odds for good quality as column ``name``."""
     scored = model.transform(rows).withColumn(name, vector_to_array("rawPrediction")[1])
@@ -84,17 +89,15 @@ def quality(
     text_col: str = "text",
     metadata: tuple[str, ...] = ("lang", "source"),
     examples: int = 20_000,
-    pool: int = 20_000,
     rounds: int = 3,
     sure: float = 4.0,
 ) -> DataFrame:
     """Score the quality of every document from 0 to 1.
 
     ``labelled`` has ``doc_id, quality`` (0 or 1) for some documents.  The
-    classifiers learn from up to about ``examples`` of them and ``pool``
-    documents without label, both chosen by a hash of their id.  A classifier
-    labels a pool document for the other when its log-odds are ``sure`` or more
-    either way.  Returns ``doc_id, score, content_margin, layout_margin``.
+    classifiers learn from up to about ``examples`` of them, chosen by a hash of
+    their id, and from all documents without label: a classifier labels one for
+    the other when its log-odds are ``sure`` or more either way.  Returns ``doc_id, score, content_margin, layout_margin``.
 
     Null texts are empty; null metadata say nothing.  Where the labels do not
     hold both classes often enough to learn from, every score is their mean, or
@@ -108,10 +111,11 @@ def quality(
     )
     described = stage(describe(rows), "quality-features")
     rows = described.withColumns({"content": array_to_vector("content"), "layout": array_to_vector("layout")})
-    hasher = FeatureHasher(inputCols=[f"meta_{i}" for i in range(len(metadata))], outputCol="hashed", numFeatures=64)
+    found = described.agg(*(F.approx_count_distinct(f"meta_{i}") for i in range(len(metadata)))).first()
+    hasher = FeatureHasher(inputCols=[f"meta_{i}" for i in range(len(metadata))], outputCol="hashed", numFeatures=slots(sum(found)))
     page = VectorAssembler(inputCols=["layout", "hashed"], outputCol="page").transform(hasher.transform(rows)).select("doc_id", "content", "page")
 
-    sizes = described.join(labelled, "doc_id", "left").agg(F.count("label").alias("known"), F.count("*").alias("all"), F.avg("label").alias("mean")).first()
+    sizes = described.join(labelled, "doc_id", "left").agg(F.count("label").alias("known"), F.avg("label").alias("mean")).first()
 
     def draw(seed: int) -> Column:
         return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) / 1_000_000
@@ -123,7 +127,7 @@ def quality(
         mean = 0.5 if sizes["mean"] is None else sizes["mean"]
         return described.select("doc_id", F.lit(mean).alias("score"), F.lit(0.0).alias("content_margin"), F.lit(0.0).alias("layout_margin"))
     known = known.persist()
-    unknown = page.join(labelled, "doc_id", "left_anti").where(draw(1) < pool / max(1, sizes["all"] - sizes["known"])).persist()
+    unknown = stage(page.join(labelled, "doc_id", "left_anti").select("content", "page"), "quality-unlabelled")
 
     seen = known.where("not calibrates").select("content", "page", "label")
     for_content = for_page = seen
@@ -145,6 +149,5 @@ def quality(
 
     joint = LogisticRegression(featuresCol="views", labelCol="label", regParam=1e-3).fit(both(known.where("calibrates")))
     known.unpersist()
-    unknown.unpersist()
     scored = joint.transform(both(page))
     return scored.select("doc_id", vector_to_array("probability")[1].alias("score"), "content_margin", "layout_margin")
