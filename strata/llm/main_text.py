@@ -3,8 +3,8 @@
 Parser events are turned into lines, one per block of text.  Each line has a
 ratio of characters to tags; articles are runs of lines with high ratios.  The
 ratios are smoothed with a Gaussian, so a short line inside an article keeps its
-neighbours' standing, and lines above a threshold mark the content.  The element
-that holds most of the marked text is the region whose text is returned.
+neighbours' standing, and lines above a threshold mark the content.  The smallest
+element that holds all marked text is the region whose text is returned.
 """
 
 from __future__ import annotations
@@ -127,9 +127,8 @@ def extract(html: str) -> str:
         for region in path:
             held[region] = held.get(region, 0) + size
     total = float((sizes * marked).sum())
-    # Regions are numbered from the outside in, so the last that holds enough is the innermost.
-    articles = [r for r, size in held.items() if page.regions[r] in ("article", "main") and size > total / 2]
-    region = max(articles or [r for r, size in held.items() if size >= 0.9 * total], default=None)
+    # Regions are numbered from the outside in, so the last that holds all is the innermost.
+    region = max((r for r, size in held.items() if size == total), default=None)
     return " ".join(text for text, _, path in page.lines if region is None or region in path)
 
 

@@ -33,6 +33,14 @@ def test_main_text_leaves_out_furniture():
     assert main_text.extract("") == main_text.extract("<nav>Menu</nav>") == ""
 
 
+def test_main_text_keeps_all_articles_and_sections():
+    first, second, third = ("A long sentence about rivers. " * n for n in (30, 20, 3))
+    two = f"<body><div><article><p>{first}</p></article><article><p>{second}</p></article></div></body>"
+    assert main_text.extract(two) == f"{first}{second}".strip()
+    lead = f"<body><nav>Home</nav><div><div><p>{third}</p></div><div><p>{first}</p><p>{second}</p></div></div></body>"
+    assert main_text.extract(lead) == f"{third}{first}{second}".strip()
+
+
 def test_search_equals_all_scores(spark):
     x = np.random.default_rng(2).normal(size=(300, 20)).astype(np.float32)
     x[7] = x[8]
