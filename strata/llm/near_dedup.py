@@ -132,13 +132,18 @@ def fields(blocks: pa.ListArray, row: int, packed: str, dtype: type) -> dict[str
     return numbers | {packed: np.frombuffer(b"".join(block.field(packed).to_pylist()), dtype)}
 
 
+def least_places(percent: int) -> float:
+    """Equal places from which two signatures may belong to texts that share ``percent`` of their shingles."""
+    return PLACES * (percent - 16) / 100
+
+
 def similar(pairs: DataFrame, percent: int) -> DataFrame:
     """Connect nodes of different components in two blocks whose signatures come near ``percent``.
 
-    An estimate lies more than 12 points below the truth for about one pair in
-    thirty thousand.
+    An estimate lies more than 16 points below a truth of 75% for about one pair
+    in thirty thousand, if places are independent as they nearly are in long texts.
     """
-    least = PLACES * (percent - 12) / 100
+    least = least_places(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
