@@ -1,12 +1,14 @@
 """Byte-pair encoding and decoding of whole documents.
 
-A long text is halved until its parts are short, the parts are encoded in
-parallel, and neighbours are joined pairwise up the tree.  A cut may have
-parted what belongs to one token, so each join encodes a window around it
-again, and widens the window until its first and last tokens are those that
-the two sides already have there.  From such a token on, an encoding no longer
-depends on what lies beyond it, so the joined ids equal those of the text
-encoded in one go.
+A long text is cut behind words, where no token reaches across.  What is left
+in one piece, such as a text without spaces, is halved until its parts are
+short; the parts are encoded in parallel, and neighbours are joined pairwise up
+the tree.  A cut may have parted what belongs to one token, so each join encodes
+a window around it again, and widens the window until both of its ends fit.
+
+An end fits if the two tokens that meet there come out the same when encoded
+together.  An encoding whose neighbouring tokens all fit is the one that the text
+has in one go, so the joined ids are exact.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -28,8 +31,16 @@ from strata.llm.staging import whole_text
 # How byte-level vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Tokens a join starts with on either side.  The window holds any special token that a cut has parted.
-WINDOW = 32
+# White space as the split pattern reads it.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# The last and the first end of a word before white space.  The split pattern always cuts there.
+LAST_WORD_END = re.compile(f"(?s:.*)[^{SPACE}](?=[{SPACE}])")
+WORD_END = re.compile(f"[^{SPACE}](?=[{SPACE}])")
+# White space but for its last character, which may belong to the word behind it.
+LEADING_SPACE = re.compile(f"[{SPACE}]+(?=[{SPACE}][^{SPACE}])")
+
+# Tokens a join starts with on either side.
+WINDOW = 8
 
 
 def byte_characters() -> dict[str, int]:
@@ -58,23 +69,54 @@ def load_encoding(path: str) -> tiktoken.Encoding:
 
 
 class TreeEncoder:
-    """Encodes texts of any length with one vocabulary."""
+    """Encodes texts of any length with one vocabulary.
+
+    ``special`` gives special tokens written out in a text their own id; without
+    it they are ordinary text.
+    """
 
-    def __init__(self, path: str, leaf_chars: int, threads: int = 2):
+    def __init__(self, path: str, leaf_chars: int, threads: int = 2, special: bool = True):
         self.encoding = load_encoding(path)
         self.leaf_chars = leaf_chars
         self.pool = ThreadPoolExecutor(threads)
+        names = self.encoding.special_tokens_set if special else ()
+        self.special = re.compile("|".join(map(re.escape, sorted(names, key=len, reverse=True)))) if names else None
+        self.allowed = set(names)
 
     def ids(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, allowed_special="all")
+        return self.encoding.encode_to_numpy(text, allowed_special=self.allowed, disallowed_special=())
 
     def encode(self, text: str) -> np.ndarray:
         if len(text) <= self.leaf_chars:
             return self.ids(text)
+        return np.concatenate([self.tree(part) for part in self.parts(text)])
+
+    def parts(self, text: str) -> Iterator[str]:
+        """Cut a text where no token reaches across; a part is long only if it has no such place."""
+        start = 0
+        for found in self.special.finditer(text) if self.special else ():
+            yield from self.stretches(text[start : found.start()])
+            yield found[0]
+            start = found.end()
+        yield from self.stretches(text[start:])
+
+    def stretches(self, text: str) -> Iterator[str]:
+        start = 0
+        while len(text) - start > self.leaf_chars:
+            found = LAST_WORD_END.match(text, start, start + self.leaf_chars) or WORD_END.search(text, start)
+            end = found.end() if found else len(text)
+            space = LEADING_SPACE.match(text, start, end)
+            if space and end - start > self.leaf_chars:
+                end = space.end()
+            yield text[start:end]
+            start = end
+        yield text[start:]
+
+    def tree(self, text: str) -> np.ndarray:
         parts = [text]
         while len(parts[0]) > self.leaf_chars:
             parts = [half for p in parts for half in (p[: (len(p) + 1) // 2], p[(len(p) + 1) // 2 :])]
-        encoded = list(self.pool.map(self.ids, parts))
+        encoded = list(self.pool.map(self.ids, parts)) if len(parts) > 1 else [self.ids(text)]
         while len(encoded) > 1:
             encoded = [self.join(a, b) for a, b in zip(encoded[::2], encoded[1::2], strict=True)]
         return encoded[0]
@@ -82,26 +124,30 @@ class TreeEncoder:
     def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         width = WINDOW
         while True:
-            start, end = self.start(left, len(left) - width), self.end(right, width)
-            tail, head = left[start:], right[:end]
-            window = self.ids(self.decode(np.concatenate([tail, head])).decode())
-            left_agrees = start == 0 or window[0] == tail[0]
-            right_agrees = end == len(right) or window[-1] == head[-1]
-            if left_agrees and right_agrees:
+            start, end = self.whole(left, len(left) - width, -1), self.whole(right, width, 1)
+            window = self.ids(self.decode(np.concatenate([left[start:], right[:end]])).decode())
+            if self.fits(left[:start], window) and self.fits(window, right[end:]):
                 return np.concatenate([left[:start], window, right[end:]])
             width *= 2
 
-    def start(self, ids: np.ndarray, at: int) -> int:
-        """The last token up to ``at`` where a text may begin: no apostrophe, no middle of a character."""
-        while at > 0 and ((first := self.decode(ids[at : at + 1])[0]) == 0x27 or first & 0xC0 == 0x80):
-            at -= 1
-        return max(at, 0)
-
-    def end(self, ids: np.ndarray, at: int) -> int:
-        """The first token from ``at`` on that begins with a whole character."""
-        while at < len(ids) and self.decode(ids[at : at + 1])[0] & 0xC0 == 0x80:
-            at += 1
-        return min(at, len(ids))
+    def whole(self, ids: np.ndarray, at: int, step: int) -> int:
+        """The nearest token to ``at``, going by ``step``, that begins with a whole character."""
+        while 0 < at < len(ids) and self.decode(ids[at : at + 1])[0] & 0xC0 == 0x80:
+            at += step
+        return min(max(at, 0), len(ids))
+
+    def fits(self, left: np.ndarray, right: np.ndarray) -> bool:
+        """Whether two encodings that meet inside a text are those of the whole."""
+        if not len(left) or not len(right):
+            return True
+        # An apostrophe takes up to two letters with it, whatever follows them.
+        if b"'" in self.decode(left[-2:])[-2:]:
+            return False
+        # Whole characters around the place: a token may hold a part of one.
+        first = self.whole(left, len(left) - 1, -1)
+        last = self.whole(right, 1, 1)
+        near = np.concatenate([left[first:], right[:last]])
+        return np.array_equal(self.ids(self.decode(near).decode()), near)
 
     def decode(self, ids: np.ndarray) -> bytes:
         return self.encoding.decode_bytes(ids.tolist())

@@ -8,7 +8,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact_dedup, main_text, mixing, near_dedup, quality, secrets, toxicity, vector_search, warc
+from strata.llm import (
+    alignment,
+    bpe,
+    decontamination,
+    exact_dedup,
+    filter_audit,
+    main_text,
+    mixing,
+    near_dedup,
+    quality,
+    secrets,
+    toxicity,
+    vector_search,
+    warc,
+)
 from strata.session import new_run_dir
 from strata.sources.tables import read_table
 
@@ -100,3 +114,20 @@ def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def new_index(spark: SparkSession) -> str:
     """An empty digest index in the shared folder."""
     return exact_dedup.open_index(spark, f"digest_index_{uuid.uuid4().hex[:12]}", new_run_dir(spark, "digest-index"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a sentence piece model match in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return alignment.align(read_table(spark, folder, "documents"), vocabulary(), pieces)
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in the benchmark."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return decontamination.summarise(decontamination.find_passages(docs, read_table(spark, folder, "benchmark")))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What the document filters remove from every source, in any order."""
+    return filter_audit.audit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

@@ -20,8 +20,6 @@ def mix(x: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 BYTE_VALUES[65:91] = BYTE_VALUES[97:123]
 BYTE_VALUES[SPACES] = 0
-IS_SPACE = np.zeros(256, bool)
-IS_SPACE[SPACES] = True
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -43,9 +41,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash per word, and where each text's words start and end among them."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
-    letter = ~IS_SPACE[data]
+    hashes, _, bounds = located_words(data, ends, BYTE_VALUES)
+    return hashes, bounds
+
+
+def located_words(data: np.ndarray, ends: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash per word, the byte it starts at, and where each text's words start and end among them.
+
+    ``values`` has a random value per byte, and zero for bytes that part words.
+    """
+    letter = (values != 0)[data]
     first = letter.copy()
     first[1:] &= ~letter[:-1]
     text_starts = ends[:-1][ends[:-1] < len(data)]
@@ -53,11 +58,11 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     starts = np.flatnonzero(first)
     word_ends = np.searchsorted(starts, ends)
     if not len(starts):
-        return np.zeros(0, np.uint64), word_ends
+        return np.zeros(0, np.uint64), starts, word_ends
     lengths = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    values = BYTE_VALUES[data[starts[0] :]] * powers(int(lengths.max()))[place]
-    return mix(np.add.reduceat(values, starts - starts[0])), word_ends
+    scrambled = values[data[starts[0] :]] * powers(int(lengths.max()))[place]
+    return mix(np.add.reduceat(scrambled, starts - starts[0])), starts, word_ends
 
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
