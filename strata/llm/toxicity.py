@@ -22,14 +22,18 @@ from strata.llm.terms import terms
 
 # Examples per block of the index.
 BLOCK = 256
-# A term tells the classes apart from this chi-square on; chance reaches it in one of ten billion terms.
-LEAST_CHI_SQUARE = 42.0
+# How often chance may take any term at all for one that tells the classes apart.
+CHANCE = 0.05
 
 VECTOR = "doc_id bigint, terms array<bigint>, counts array<int>"
 
 
-def telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
-    """The up to ``limit`` terms whose presence depends most on the label of ``examples`` (``text``, ``toxic``)."""
+def telling_terms(examples: DataFrame) -> np.ndarray:
+    """All terms whose presence depends on the label of ``examples`` (``text``, ``toxic``) beyond chance.
+
+    The more terms there are, the higher chance reaches, so few examples with few
+    terms can be told apart by weaker signs than many.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,16 +58,12 @@ def telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
     a, c = F.col("toxic").cast("double"), F.col("all").cast("double")
     chi = n * (a * n - c * p) ** 2 / (c * (n - c) * p * (n - p))
     counts = examples.select("text", F.col("toxic").cast("long")).mapInArrow(run, "term bigint, toxic bigint, all bigint")
-    best = (
-        counts.groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
-        .where((F.col("toxic") > 2) & (F.col("all") < n))
-        .select("term", chi.alias("chi"))
-        .where(F.col("chi") >= LEAST_CHI_SQUARE)
-        .orderBy(F.desc("chi"), "term")
-        .limit(limit)
-    )
-    return np.sort(np.array([row["term"] for row in best.collect()], np.int64).view(np.uint64))
+    tested = stage(counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all")), "term-labels")
+    # The chance of a chi-square above x is below exp(-x / 2).
+    least = 2 * np.log(max(1, tested.count()) / CHANCE)
+    # Examples are bounded, and so are the terms in them.
+    best = tested.where((F.col("toxic") > 2) & (F.col("all") < n) & (chi >= float(least))).select("term").toArrow()
+    return np.sort(best.column("term").to_numpy().view(np.uint64))
 
 
 def vectors(docs: DataFrame, known: np.ndarray) -> DataFrame:
@@ -89,6 +89,22 @@ def vectors(docs: DataFrame, known: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, VECTOR)
 
 
+def document_frequencies(counted: DataFrame, size: int) -> np.ndarray:
+    """In how many rows of ``counted`` each of ``size`` terms stands; every task adds up its own rows first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = np.zeros(size, np.int64)
+        for batch in batches:
+            rows += np.bincount(batch.column(0).flatten().to_numpy(), minlength=size)
+        (term,) = np.nonzero(rows)
+        yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(rows[term])], names=["term", "rows"])
+
+    found = counted.select("terms").mapInArrow(run, "term bigint, rows bigint").groupBy("term").agg(F.sum("rows").alias("rows")).toArrow()
+    frequency = np.zeros(size)
+    frequency[found.column("term").to_numpy()] = found.column("rows").to_numpy()
+    return frequency
+
+
 class BlockMaxIndex:
     """An inverted index over labelled examples that knows each term's largest weight per block."""
 
@@ -170,7 +186,6 @@ def toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     examples_per_class: int = 8000,
-    term_limit: int = 2048,
     nearest: int = 15,
 ) -> DataFrame:
     """Score every whole text of ``docs`` by its nearest labelled examples.
@@ -196,13 +211,10 @@ def toxicity(
     # At most twice examples_per_class ids, about: small enough for every executor.
     examples = stage(docs.join(F.broadcast(chosen), "doc_id"), "toxicity-examples")
 
-    known = telling_terms(examples.select("text", "toxic"), term_limit)
+    known = telling_terms(examples.select("text", "toxic"))
     counted = stage(vectors(docs, known), "toxicity-vectors")
     corpus = counted.agg(F.count("*").alias("n")).first()["n"]
-    frequency = np.zeros(len(known))
-    for row in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        frequency[row["term"]] = row["count"]
-    idf = np.log((corpus + 1) / (frequency + 1)) + 1e-6
+    idf = np.log((corpus + 1) / (document_frequencies(counted, len(known)) + 1)) + 1e-6
 
     rows = vectors(examples.select("doc_id", "text"), known).join(chosen, "doc_id").dropDuplicates(["doc_id"]).collect()
     index = BlockMaxIndex(rows, idf, nearest)
