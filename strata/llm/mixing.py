@@ -133,7 +133,7 @@ def mix(
             break
         taken.append([(n - g) / t if t > 0 else 0.0 for n, g, t in zip(now, goal, there, strict=True)])
         before, now = now, sums(rate())
-        if all(abs(n - b) <= tolerance / 10 * max(g, 1.0) for n, b, g in zip(now, before, goal, strict=True)):
+        if all(abs(n - b) <= tolerance / 100 * max(g, 1.0) for n, b, g in zip(now, before, goal, strict=True)):
             break
     for domain, done, n, g in zip(domains, met(now), now, goal, strict=True):
         if not done:

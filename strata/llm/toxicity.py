@@ -22,6 +22,8 @@ from strata.llm.terms import terms
 
 # Examples per block of the index.
 BLOCK = 256
+# So many times as often must a term stand in toxic examples as in others; words of every text tell little.
+LEAST_RATIO = 2
 # How often chance may take any term at all for one that tells the classes apart.
 CHANCE = 0.05
 
@@ -29,7 +31,7 @@ VECTOR = "doc_id bigint, terms array<bigint>, counts array<int>"
 
 
 def telling_terms(examples: DataFrame) -> np.ndarray:
-    """All terms whose presence depends on the label of ``examples`` (``text``, ``toxic``) beyond chance.
+    """All terms that stand in toxic ``examples`` (``text``, ``toxic``) far more often than in others, beyond chance.
 
     The more terms there are, the higher chance reaches, so few examples with few
     terms can be told apart by weaker signs than many.
@@ -62,7 +64,8 @@ def telling_terms(examples: DataFrame) -> np.ndarray:
     # The chance of a chi-square above x is below exp(-x / 2).
     least = 2 * np.log(max(1, tested.count()) / CHANCE)
     # Examples are bounded, and so are the terms in them.
-    best = tested.where((F.col("toxic") > 2) & (F.col("all") < n) & (chi >= float(least))).select("term").toArrow()
+    telling = a * (n - p) >= LEAST_RATIO * (c - a) * p
+    best = tested.where((F.col("toxic") > 2) & (F.col("all") < n) & telling & (chi >= float(least))).select("term").toArrow()
     return np.sort(best.column("term").to_numpy().view(np.uint64))
 
 
@@ -116,16 +119,17 @@ class BlockMaxIndex:
         self.ids = np.array([row["doc_id"] for row, _, _ in weighted], np.int64)
         self.toxic = np.array([row["toxic"] for row, _, _ in weighted], float)
         blocks = -(-len(weighted) // BLOCK)
-        self.largest = np.zeros((len(idf), blocks))
-        self.postings: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
-        lists: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for i, (_, place, weight) in enumerate(weighted):
-            for t, w in zip(place.tolist(), weight.tolist(), strict=True):
-                lists.setdefault((t, i // BLOCK), []).append((i % BLOCK, w))
-        for (t, b), entries in lists.items():
-            at, w = map(np.array, zip(*entries, strict=True))
-            self.postings[t, b] = at, w
-            self.largest[t, b] = w.max()
+        # Postings by term and example, where those of a term and a block begin, and their largest weight.
+        term = np.concatenate([np.zeros(0, np.int64), *(place for _, place, _ in weighted)])
+        example = np.repeat(np.arange(len(weighted)), [len(place) for _, place, _ in weighted])
+        weights = np.concatenate([np.zeros(0), *(weight for _, _, weight in weighted)])
+        order = np.argsort(term, kind="stable")
+        self.example, self.weights = example[order], weights[order]
+        part = term[order] * blocks + self.example // BLOCK
+        self.starts = np.searchsorted(part, np.arange(len(idf) * blocks + 1))
+        largest = np.zeros(len(idf) * blocks)
+        np.maximum.at(largest, part, self.weights)
+        self.largest = largest.reshape(len(idf), blocks)
 
     def weigh(self, place: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weight = (1 + np.log(counts)) * self.idf[place]
@@ -134,25 +138,40 @@ class BlockMaxIndex:
     def search(self, place: np.ndarray, counts: np.ndarray, leave_out: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and cosines of the nearest examples, nearest first; those without a common term are none."""
         place, weight = self.weigh(place, counts)
-        bounds = weight @ self.largest[place]
+        bounds = np.minimum(weight @ self.largest[place], 1.0)
+        order = np.argsort(-bounds, kind="stable")
+        order = order[bounds[order] > 0]
         found, cosine = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(found) == self.nearest and bounds[block] < cosine[-1] - 1e-9:
+        done, step = 0, 1
+        while done < len(order):
+            blocks = order[done : done + step]
+            if len(found) == self.nearest:
+                # Of equally near examples the first count, so a block behind the last one found must be nearer.
+                tied = np.where(blocks * BLOCK > found[-1], 1e-9, -1e-9)
+                blocks = blocks[bounds[blocks] >= cosine[-1] + tied]
+            if not len(blocks):
                 break
-            scores = np.zeros(BLOCK)
-            for t, w in zip(place.tolist(), weight.tolist(), strict=True):
-                if (t, block) in self.postings:
-                    at, other = self.postings[t, block]
-                    scores[at] += w * other
-            at = np.flatnonzero(scores)
-            found, cosine = np.concatenate([found, at + block * BLOCK]), np.concatenate([cosine, scores[at]])
+            at, scores = self.cosines(place, weight, blocks)
+            found, cosine = np.concatenate([found, at]), np.concatenate([cosine, scores])
             if leave_out is not None:
                 stay = self.ids[found] != leave_out
                 found, cosine = found[stay], cosine[stay]
-            order = np.lexsort((found, -np.round(cosine, 9)))[: self.nearest]
-            found, cosine = found[order], cosine[order]
+            best = np.lexsort((found, -np.round(cosine, 9)))[: self.nearest]
+            found, cosine = found[best], cosine[best]
+            # Further blocks are less likely to end the search, so more of them go at once.
+            done, step = done + step, step * 2
         return found, cosine
 
+    def cosines(self, place: np.ndarray, weight: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The examples of some blocks that share a term with a text, and their cosines with it."""
+        part = (place[:, None] * self.largest.shape[1] + blocks).ravel()
+        first, sizes = self.starts[part], self.starts[part + 1] - self.starts[part]
+        posting = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+        products = self.weights[posting] * np.repeat(np.repeat(weight, len(blocks)), sizes)
+        scores = np.bincount(self.example[posting], products, minlength=1)
+        at = np.flatnonzero(scores)
+        return at, scores[at]
+
     def vote(self, found: np.ndarray, cosine: np.ndarray) -> float:
         """Votes of the nearest examples for toxic, each as strong as it is near; -1 without any.
 
