@@ -113,7 +113,7 @@ class SegmentModel:
             for i in range(d):
                 expr = expr + F.pow(F.col(_z_name(i)) - F.lit(float(centers[j][i])), 2)
             dists.append(F.greatest(expr + adj(j), F.lit(0.0)))
-        return base.withColumn("__seg_d2", F.array(*dists)).drop(_ADJ)
+        return base.withColumn("__seg_d2", F.array(*dists).cast("array<double>")).drop(_ADJ)
 
     @staticmethod
     def _argmin() -> Column:
@@ -123,7 +123,8 @@ class SegmentModel:
         """Append the id (1..k) of the nearest centroid; ties go to the lowest id.
 
         A projection plus a broadcast lookup: no shuffle, no row dropped, and
-        null or unseen categories still get a segment.
+        null or unseen categories still get a segment.  A model without centroids
+        gives every row a null segment.
         """
         centers, shares = np.array(self.centers, dtype=float), self._share_matrix()
         cols = df.columns

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from strata.operators import reports
 from strata.operators.cleaning import clean_transactions
 from strata.operators.kmeans import SegmentModel, fit_prepared, kmeanspp_seeds, prepare_training
+from strata.operators.model_drift import model_drift
 from strata.plans import retail
 from strata.plans import silver as silver_jobs
 from strata.plans.bronze import ensure_layers
@@ -24,6 +25,9 @@ GOLD_TABLE = "gold.analytics_customer_segments"
 GOLD_PARTITION = ("purchase_date",)
 GOLD_CLUSTER = ("customer_segment", "item_category")
 
+# Purchases from this day on count as new when the stored model is compared with a refit.
+DRIFT_SINCE = _dt.date(2025, 7, 1)
+
 # Five fixed centroids for checking assignment and metrics: a z value and the
 # category shares of each (categories not named have share 0).
 FIXED_CENTROIDS = (
@@ -153,6 +157,15 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("centroids_equal", F.lit(bool(equal)))
 
 
+def segment_model_drift(spark: SparkSession, data_dir: str, since: _dt.date = DRIFT_SINCE) -> DataFrame:
+    """Compare the model stored for purchases before ``since`` with a refit on later ones, to decide when to retrain."""
+    silver = silver_rows(spark, data_dir)
+    path = f"{new_run_dir(spark, 'model-drift')}/customer_segments"
+    retail.fit_retail_model(silver.where(F.col("purchase_date") < F.lit(since))).save(spark, path)
+    refit = retail.fit_retail_model(silver.where(F.col("purchase_date") >= F.lit(since)))
+    return model_drift(spark, SegmentModel.load(spark, path), refit)
+
+
 def write_gold(gold: DataFrame, path: str) -> str:
     """Store Gold partitioned by purchase date and clustered by segment then category."""
     return storage.write_table(gold, path, GOLD_PARTITION, GOLD_CLUSTER)

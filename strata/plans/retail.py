@@ -63,7 +63,12 @@ def training_frame(silver: DataFrame) -> DataFrame:
 
 
 def fit_retail_model(silver: DataFrame, k: int = SEGMENT_K, seed: int = SEGMENT_SEED) -> SegmentModel:
-    """Train the retail segmentation: standardized amount plus one-hot category."""
+    """Train the retail segmentation: standardized amount plus one-hot category.
+
+    Without any Silver row the model has no centroids.
+    """
+    if silver.isEmpty():
+        return SegmentModel(SEGMENT_NUMERIC, SEGMENT_CATEGORY, [0.0], [None], [], [], [], {"rows": []})
     return fit_segments(
         training_frame(silver), SEGMENT_NUMERIC, SEGMENT_CATEGORY, k=k, max_iter=SEGMENT_MAX_ITER, seed=seed
     )

@@ -62,23 +62,34 @@ def parse_lines(lines: DataFrame, columns: list[str], header_lines: int = 1) ->
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files under ``path`` as (source_file, line_number, line).
+    """The lines of the text files under ``path`` as (source_file, line_number, line)."""
+    return number_lines(located_lines(spark.read.text(path, lineSep="\n"))).drop("file")
 
-    Large files are read in several splits; a line's number is its place in its
-    split plus the lines of the splits before.  A file is called by its own name,
-    or by that of its folder where the folder is named ``source_file=...``.
+
+def located_lines(found: DataFrame) -> DataFrame:
+    """The lines of a text source, batch or stream, with the file and the split each comes from.
+
+    A file is called by its own name, or by that of its folder where the folder is
+    named ``source_file=...``.
     """
-    found = spark.read.text(path, lineSep="\n")
     name = F.col("source_file").cast("string") if "source_file" in found.columns else F.col("_metadata.file_name")
-    lines = found.select(
+    return found.select(
         name.alias("source_file"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
+
+
+def number_lines(located: DataFrame) -> DataFrame:
+    """Number the lines of every file: (source_file, file, line_number, line).
+
+    Large files are read in several splits; a line's number is its place in its
+    split plus the lines of the splits before.
+    """
+    lines = located.withColumn("place", F.monotonically_increasing_id())
     splits = lines.groupBy("file", "start").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
     before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("file", "start", "first", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("earlier"))
     number = F.col("place") - F.col("first") + F.col("earlier") + 1
-    return lines.join(offsets, ["file", "start"]).select("source_file", number.alias("line_number"), "line")
+    return lines.join(offsets, ["file", "start"]).select("source_file", "file", number.alias("line_number"), "line")

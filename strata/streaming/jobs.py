@@ -20,7 +20,7 @@ from strata.functions.timeparts import utc_midnight_after
 from strata.operators import changes as change_ops
 from strata.operators.cleaning import SILVER_COLUMNS, clean_transactions
 from strata.operators.kmeans import SegmentModel
-from strata.sources.csv_lines import parse_lines
+from strata.sources.csv_lines import located_lines, number_lines, parse_lines
 from strata.sources.tables import LANDING_COLUMNS, PROFILE_COLUMNS, RAW_COLUMNS
 from strata.streaming.sinks import BatchTable
 
@@ -28,13 +28,6 @@ RAW_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in RAW_COLUMNS]
     + [T.StructField("source_file", T.StringType()), T.StructField("received_at", T.TimestampType())]
 )
-LINES_SCHEMA = T.StructType(
-    [
-        T.StructField("source_file", T.StringType()),
-        T.StructField("line_number", T.LongType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
 CHANGES_SCHEMA = T.StructType(
     [T.StructField("change_seq", T.LongType()), T.StructField("op", T.StringType()), T.StructField("customer_key", T.LongType())]
     + [T.StructField(c, T.StringType()) for c in PROFILE_COLUMNS]
@@ -199,23 +192,37 @@ def run_delivery_quality(
 CSV_ROW_COLUMNS = [*RAW_COLUMNS, "source_file", "line_number"]
 
 
-def run_csv_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
-    """Parse each newly uploaded CSV file once into landing rows and quarantined lines."""
+def run_csv_ingest(
+    spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None, named_folders: bool = False
+) -> DataFrame:
+    """Parse each newly uploaded CSV file once into landing rows and quarantined lines.
+
+    ``landing`` holds the files as they were uploaded; with ``named_folders`` each lies in
+    a folder ``source_file=...`` that says what the file is called.  A file belongs to one
+    micro-batch whole.  A name that was ingested before is not ingested again, and
+    of several new files with one name only the first path is.
+    """
     rows_sink = BatchTable(spark, f"{out}/csv_rows", CSV_ROW_COLUMNS)
     quarantine_sink = BatchTable(spark, f"{out}/csv_quarantine", ["source_file", "line_number", "line"])
-    files = BatchTable(spark, f"{out}/ingested_files", ["source_file"])
+    files = BatchTable(spark, f"{out}/ingested_files", ["source_file", "file"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        names = batch.groupBy("source_file").agg(F.min("file").alias("file"))
         done = files.read(before=batch_id)
-        fresh = batch if done is None else batch.join(done.distinct(), "source_file", "left_anti")
-        fresh = fresh.persist()
+        if done is not None:
+            names = names.join(done, "source_file", "left_anti")
+        # Written first, so that a replay of this batch takes the same files.
+        files.write(names, batch_id)
+        fresh = number_lines(batch).join(names, ["source_file", "file"], "left_semi").persist()
         rows, quarantine = parse_lines(fresh, list(RAW_COLUMNS))
         rows_sink.write(rows, batch_id)
         quarantine_sink.write(quarantine, batch_id)
-        files.write(fresh.select("source_file").distinct(), batch_id)
         fresh.unpersist()
 
-    run_batches(file_stream(spark, landing, LINES_SCHEMA, files_per_batch), checkpoint, handle)
+    reader = spark.readStream.schema("value string, source_file string" if named_folders else "value string")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    run_batches(located_lines(reader.text(landing, lineSep="\n")), checkpoint, handle)
     return rows_sink.read()
 
 

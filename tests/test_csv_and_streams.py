@@ -1,8 +1,9 @@
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from strata.sources.csv_lines import parse_lines
+from strata.sources.csv_lines import parse_lines, read_lines
 from strata.sources.tables import RAW_COLUMNS
 from strata.streaming import jobs
 
@@ -109,3 +110,23 @@ def test_late_cutoff_stream_equals_batch_rule(spark, small_dir, scratch_dir):
     streamed = jobs.run_late_cutoff_sales(spark, f"{root}/landing/*", f"{root}/out", f"{root}/ckpt", 2)
     batch = jobs.late_cutoff_sales(raw)
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_uploaded_csv_files_stream_to_the_rows_of_a_batch(spark, scratch_dir):
+    root = Path(f"{scratch_dir}/csv-uploads")
+    (root / "landing").mkdir(parents=True)
+    # All lines are made up for the test; some are malformed on purpose.
+    files = {f"f{i}.csv": ["header", *(f'T{i}-{n},"a ""b""",,2024-01-01,{n},Home,TRUE' for n in range(400)), "", "broken,line"] for i in range(4)}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        for names in (["f0.csv", "f1.csv"], ["f2.csv", "f3.csv"], []):
+            for name in names:
+                (root / "landing" / name).write_text("\n".join(files[name]) + "\n")
+            streamed = jobs.run_csv_ingest(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt", 1)
+        rows, quarantine = parse_lines(read_lines(spark, f"{root}/landing"), list(RAW_COLUMNS))
+        assert sorted(map(str, streamed.collect())) == sorted(map(str, rows.collect()))
+        assert streamed.count() == 1600
+        assert spark.read.parquet(f"{root}/out/csv_quarantine").count() == quarantine.count() == 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
