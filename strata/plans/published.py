@@ -11,7 +11,7 @@ from strata.operators.cleaning import clean_transactions
 from strata.operators.kmeans import SegmentModel
 from strata.plans import bronze, gold, silver
 from strata.session import new_run_dir
-from strata.sources.catalog import CLUSTER_PROPERTY, retention, set_retention
+from strata.sources.catalog import CLUSTER_PROPERTY, expire, partition_days, retention, set_retention, set_table_retention
 from strata.sources.csv_lines import parse_lines, read_lines
 from strata.sources.storage import write_table
 from strata.sources.tables import RAW_COLUMNS
@@ -75,6 +75,46 @@ def layer_retention_policy(spark: SparkSession, data_dir: str, as_of: _dt.date =
     return reports[0].unionByName(reports[1])
 
 
+def retention_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: _dt.date = silver.RETENTION_AS_OF,
+    layer_days: int | None = DEFAULT_RETENTION_DAYS,
+    gold_table_days: int | None = silver.RETENTION_DAYS,
+) -> DataFrame:
+    """Write Silver and Gold, set their retention, and drop the partitions that are too old by ``as_of``.
+
+    The Gold table keeps its partitions for ``gold_table_days``, since reports look back
+    further; all others follow the default of their layer.  Returns every partition
+    stored before, with its rows then and now.
+    """
+    silver.silver_clean_transactions(spark, data_dir)
+    gold.gold_segment_assignments(spark, data_dir)
+    for layer in ("silver", "gold"):
+        set_retention(spark, layer, None, layer_days)
+    set_table_retention(spark, gold.GOLD_TABLE, gold_table_days)
+    reports = [sweep(spark, name, as_of) for name in (silver.SILVER_TABLE, gold.GOLD_TABLE)]
+    return reports[0].unionByName(reports[1])
+
+
+def sweep(spark: SparkSession, table: str, as_of: _dt.date) -> DataFrame:
+    """Expire the old partitions of a named table by the settings in force, and report all it had."""
+    path = f"{new_run_dir(spark, 'retention-sweep')}/partitions"
+    spark.table(table).groupBy("purchase_date").agg(F.count("*").alias("rows")).write.parquet(path)
+    days = partition_days(spark, table)
+    expire(spark, table, "purchase_date", as_of)
+    left = spark.table(table).groupBy("purchase_date").agg(F.count("*").alias("rows_left"))
+    expired = F.col("purchase_date") < F.lit(as_of - _dt.timedelta(days=days)) if days is not None else F.lit(False)
+    return spark.read.schema("purchase_date date, rows bigint").parquet(path).join(left, "purchase_date", "left").select(
+        F.lit(table.split(".")[0]).alias("layer"),
+        "purchase_date",
+        "rows",
+        F.lit(days).cast("int").alias("partition_days"),
+        expired.alias("expired"),
+        F.coalesce("rows_left", F.lit(0)).alias("rows_left"),
+    )
+
+
 def score_uploads(spark: SparkSession, path: str, model: SegmentModel) -> DataFrame:
     """Take the CSV files under ``path`` to Gold with a model trained before; returns the stored rows.
 

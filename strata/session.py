@@ -54,6 +54,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+# Folders that jobs of this process have asked for.
+_RUN_DIRS: set[str] = set()
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder for one run of a job under the shared root."""
-    return f"{shared_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+    _RUN_DIRS.add(path)
+    return path
+
+
+def made_in_this_run(path: str) -> bool:
+    """Whether ``path`` lies in a folder that a job of this process made, so that its files may be removed."""
+    plain = path.removeprefix("file:").lstrip("/")
+    return any(plain.startswith(own.removeprefix("file:").lstrip("/") + "/") for own in _RUN_DIRS)

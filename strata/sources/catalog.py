@@ -6,15 +6,24 @@ folder, so that data survives the catalog and reruns only re-declare them.
 
 from __future__ import annotations
 
+import datetime as _dt
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from strata.session import made_in_this_run
+from strata.sources.storage import expire_partitions
+
+log = logging.getLogger(__name__)
 
 # The table property that names the columns its files are sorted by.
 CLUSTER_PROPERTY = "clustered_by"
 
+# Partitions that one statement drops.
+PARTITIONS_AT_ONCE = 500
+
 
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -95,6 +104,44 @@ def retention(spark: SparkSession, layer: str) -> tuple[int | None, int | None]:
     return tuple(int(found[k]) if k in found else None for k in ("table_days", "partition_days"))
 
 
+def set_table_retention(spark: SparkSession, table: str, partition_days: int | None) -> None:
+    """Set for how many days a table keeps partitions, whatever its layer says; None keeps them for ever."""
+    value = "forever" if partition_days is None else str(partition_days)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('partition_days' = '{value}')")
+
+
+def partition_days(spark: SparkSession, table: str) -> int | None:
+    """The days a table keeps partitions: its own setting, or else that of its layer; None for ever."""
+    own = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}.get("partition_days")
+    if own is None:
+        return retention(spark, table.split(".")[0])[1]
+    return int(own) if own.isdigit() else None
+
+
+def expire(spark: SparkSession, table: str, column: str, as_of: _dt.date) -> list[str]:
+    """Drop the date partitions that a table has kept longer than its retention allows; returns their dates.
+
+    A partition goes from the catalog first, so readers of the table's name never look
+    for files that are being removed.  Files that this process has not written itself
+    stay in storage, out of the table; a warning names their folder.
+    """
+    days = partition_days(spark, table)
+    if days is None:
+        return []
+    keep_from = as_of - _dt.timedelta(days=days)
+    dates = [r["partition"].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    old = sorted(d for d in dates if re.fullmatch(r"\d{4}-\d\d-\d\d", d) and _dt.date.fromisoformat(d) < keep_from)
+    for start in range(0, len(old), PARTITIONS_AT_ONCE):
+        specs = ", ".join(f"PARTITION ({column} = DATE '{d}')" for d in old[start : start + PARTITIONS_AT_ONCE])
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+    if made_in_this_run(location):
+        expire_partitions(spark, location, column, keep_from)
+    elif old:
+        log.warning("the files of %d dropped partitions of %s stay under %s", len(old), table, location)
+    return old
+
+
 def load_overwrite(df: DataFrame, table: str) -> None:
     """Replace a declared table's rows, keeping its definition (columns are matched by name)."""
     spark = df.sparkSession

@@ -12,8 +12,10 @@ from strata.operators.kmeans import SegmentModel
 from strata.operators.reports import segment_report
 from strata.plans import published, quality, silver
 from strata.plans.retail import raw_transactions, segment_model
-from strata.sources.catalog import retention, set_retention
+from strata.session import new_run_dir
+from strata.sources.catalog import ensure_layer, publish_table, retention, set_retention, set_table_retention
 from strata.sources.csv_lines import read_lines
+from strata.sources.storage import write_table
 
 PURCHASES = [("a", "Home"), ("a", "Home"), ("a", "Sports"), ("b", "Home"), ("c", "Sports"), ("c", "Beauty"), ("d", "home"), (None, "Home"), ("e", None)]
 
@@ -102,3 +104,33 @@ def test_certified_rows_are_unique_and_pass_all_checks(spark, small_dir):
     certified = quality.certified_transactions(spark, small_dir)
     assert certified.count() == certified.select("transaction_id").distinct().count() > 0
     assert all(r["passed"] for r in quality.run_checks([(certified, quality.silver_checks())]).collect())
+
+
+def test_sweep_follows_table_then_layer_settings(spark):
+    days = [dt.date(2025, 12, 31) - dt.timedelta(days=n) for n in (0, 9, 10, 11, 30, 31)]
+    rows = spark.createDataFrame([(f"T{n}", day) for day in days for n in range(2)], "transaction_id string, purchase_date date")
+    ensure_layer(spark, "sweeping", "Made for the test", {})
+    for own, default, kept in ((None, None, 6), (None, 30, 5), (10, 30, 3), (10, 30, 3)):
+        if own is None:
+            path = f"{new_run_dir(spark, 'sweep-test')}/purchases"
+            write_table(rows, path, ("purchase_date",))
+            publish_table(spark, "sweeping.purchases", path, rows.schema, "", {}, ("purchase_date",))
+        else:
+            set_table_retention(spark, "sweeping.purchases", own)
+        set_retention(spark, "sweeping", None, default)
+        before = spark.table("sweeping.purchases").count() // 2
+        report = {r["purchase_date"]: r for r in published.sweep(spark, "sweeping.purchases", days[0]).collect()}
+        assert len(report) == before and {d for d, r in report.items() if r["rows_left"]} == set(days[:kept])
+        assert all(r["rows_left"] == (0 if r["expired"] else 2) for r in report.values())
+        assert spark.read.parquet(path).count() == spark.table("sweeping.purchases").count() == 2 * kept
+
+
+def test_sweep_leaves_files_of_others(spark, scratch_dir, caplog):
+    path = f"{scratch_dir}/purchases-of-others"
+    rows = spark.createDataFrame([("T1", dt.date(2020, 1, 1)), ("T2", dt.date(2025, 12, 31))], "transaction_id string, purchase_date date")
+    write_table(rows, path, ("purchase_date",))
+    ensure_layer(spark, "others", "Made for the test", {})
+    publish_table(spark, "others.purchases", path, rows.schema, "", {}, ("purchase_date",))
+    set_table_retention(spark, "others.purchases", 30)
+    assert [r["rows_left"] for r in published.sweep(spark, "others.purchases", dt.date(2025, 12, 31)).orderBy("purchase_date").collect()] == [0, 1]
+    assert spark.read.parquet(path).count() == 2 and path in caplog.text
