@@ -101,7 +101,7 @@ def quality(
 
     Null texts are empty; null metadata say nothing.  Where the labels do not
     hold both classes often enough to learn from, every score is their mean, or
-    0.5 without any.  Repeated rows are scored each.
+    0.5 without any.  Repeated rows are scored each; an empty table gives an empty result.
     """
     labelled = labelled.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
     rows = docs.select(
@@ -110,6 +110,8 @@ def quality(
         whole_text(text_col).alias("text"),
     )
     described = stage(describe(rows), "quality-features")
+    if described.isEmpty():
+        return described.select("doc_id", *(F.lit(0.0).alias(c) for c in ("score", "content_margin", "layout_margin")))
     rows = described.withColumns({"content": array_to_vector("content"), "layout": array_to_vector("layout")})
     found = described.agg(*(F.approx_count_distinct(f"meta_{i}") for i in range(len(metadata)))).first()
     hasher = FeatureHasher(inputCols=[f"meta_{i}" for i in range(len(metadata))], outputCol="hashed", numFeatures=slots(sum(found)))
