@@ -1,6 +1,9 @@
 """Web archives, main texts and vector search on small invented tables."""
 
+import random
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import main_text, vector_search, warc
@@ -41,6 +44,42 @@ def test_main_text_keeps_all_articles_and_sections():
     assert main_text.extract(lead) == f"{third}{first}{second}".strip()
 
 
+PROSE = "The river rises in the hills and reaches the sea after a long way through the plain. "
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content-sidebar-wrap'>{}<div class='sidebar'>Latest posts</div></div>",
+        "<div class='site-footer-sidebar'><nav>Home</nav>{}</div>",
+        "<form id='page' action='/'><input name=state>{}<div class=footer>Imprint</div></form>",
+        "<p class='notice'>We use cookies.{}",
+        "<div class='comments-open'>{}</div>",
+        "{}<div id='comments'><article class='comment-body'><p>" + PROSE * 40 + "</p></article></div>",
+        "{}<div class='related'><article><p>" + PROSE * 2 + "</p></article></div>",
+        "<ul class=menu><li>Home<li>News</ul>{}",
+    ],
+)
+@pytest.mark.parametrize("article", ["<article>{}</article>", "<main><div class='article-header'>{}</div></main>", "<div class='story'>{}</div>"])
+def test_main_text_survives_its_wrappers(page, article):
+    body = f"<h1>On rivers</h1><p>{PROSE * 3}</p><p>{PROSE * 2}</p>"
+    html = "<html><body>" + page.replace("{}", article.replace("{}", body)) + "</body></html>"
+    assert main_text.extract(html) == f"On rivers {PROSE * 5}".strip()
+
+
+def test_main_text_of_random_nested_pages():
+    """Articles in random wrappers, with furniture beside every level, come back whole and alone."""
+    draw = random.Random(5)
+    wrappers = ["<div class='layout'>{}</div>", "<div class='has-sidebar'>{}</div>", "<section>{}</section>", "<form>{}</form>", "<table><tr><td>{}</table>", "<div id='main-sidebar-wrap'>{}</div>"]
+    beside = ["<nav><a href=/>Home</a><a href=/n>News</a></nav>", "<div class='ad'>Buy two lamps now.</div>", "<aside><p>Most read this week</p></aside>", "<p class='notice'>We use cookies.", "<script>if (a < b) { '<article>' }</script>", "<footer>&copy; Someone</footer>"]
+    for _ in range(200):
+        blocks = [PROSE * draw.randint(1, 4) for _ in range(draw.randint(1, 6))]
+        html = "<article>" + "".join(f"<p>{b}" + draw.choice(["</p>", ""]) for b in blocks) + "</article>"
+        for _ in range(draw.randint(0, 5)):
+            html = draw.choice(wrappers).replace("{}", draw.choice(["", *beside]) + html + draw.choice(["", *beside]))
+        assert main_text.extract(f"<body>{html}</body>") == "".join(blocks).strip(), html
+
+
 def test_search_equals_all_scores(spark):
     x = np.random.default_rng(2).normal(size=(300, 20)).astype(np.float32)
     x[7] = x[8]
