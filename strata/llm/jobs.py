@@ -34,10 +34,10 @@ LANGUAGE_WEIGHTS = {"en": 0.50, "de": 0.20, "fr": 0.18, "es": 0.12}
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every page to web archives and return what reading them back gives."""
+    """Write every page to web archives and return what reading them back gives; damaged stretches are logged."""
     path = new_run_dir(spark, "archives")
-    warc.write_archives(read_table(spark, folder, "pages"), path)
-    return warc.page_records(warc.read_archives(spark, path))
+    warc.write_archives(read_table(spark, folder, "pages"), f"{path}/files")
+    return warc.page_records(warc.take_stock(warc.read_archives(spark, f"{path}/files"), f"{path}/stock"))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

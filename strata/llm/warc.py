@@ -8,6 +8,7 @@ on there, and reports the bytes in between as a gap instead of giving up the fil
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
 import zlib
 from collections.abc import Iterator
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 from strata.llm.staging import whole_text
 
+log = logging.getLogger(__name__)
+
 # An empty gzip member.  Spark's text writer ends each row with a separator; this one leaves a valid file.
 EMPTY_MEMBER = bytes.fromhex("1f8b0800000000000003" "0300" "00000000" "00000000").decode("latin-1")
 
@@ -100,16 +103,29 @@ def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["member"])
 
 
-def inflate(data: memoryview, at: int) -> tuple[bytes, int] | None:
-    """The content and the end of the gzip member at ``at``, or None if it is damaged or cut off."""
-    gzip, parts, chunk = zlib.decompressobj(wbits=31), [], 1 << 14
+def inflate(data: memoryview, start: int) -> tuple[bytes, int | None]:
+    """The content and the end of the gzip member at ``start``.
+
+    Of a damaged or cut-off member, the end is None and the content is what
+    stands before the damage.
+    """
+    gzip, parts, at, chunk = zlib.decompressobj(wbits=31), [], start, 1 << 14
     try:
         while not gzip.eof and at < len(data):
             parts.append(gzip.decompress(data[at : at + chunk]))
             at += chunk
     except zlib.error:
-        return None
-    return (b"".join(parts), min(at, len(data)) - len(gzip.unused_data)) if gzip.eof else None
+        # Go through the failing chunk again byte by byte, so that nothing sound is lost.
+        gzip = zlib.decompressobj(wbits=31)
+        for i in range(start, at, chunk):
+            gzip.decompress(data[i : i + chunk])
+        try:
+            for i in range(at, min(at + chunk, len(data))):
+                parts.append(gzip.decompress(data[i : i + 1]))
+        except zlib.error:
+            pass
+        return b"".join(parts), None
+    return b"".join(parts), min(at, len(data)) - len(gzip.unused_data) if gzip.eof else None
 
 
 def parse(data: memoryview, at: int) -> tuple[dict, memoryview, int] | None:
@@ -152,8 +168,12 @@ def salvage(data: memoryview, inside: int | None = None) -> Iterator[dict]:
     while at < len(data):
         found, end = [], None
         if data[at : at + 3] == b"\x1f\x8b\x08" and inside is None:
-            if member := inflate(data, at):
-                found, end = salvage(memoryview(member[0]), at), member[1]
+            content, end = inflate(data, at)
+            found = salvage(memoryview(content), at)
+            if end is None:
+                # What the member holds before its damage; the gap that follows covers the rest.
+                yield from (row for row in found if "headers" in row)
+                found = []
         elif record := parse(data, at):
             http, payload = split_http(record[1])
             place = at if inside is None else inside
@@ -173,7 +193,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Read the archives in the folder ``path``, plain or compressed, record by record.
 
     Returns ``file, offset, length, headers, http, payload``.  Gaps are rows
-    whose ``headers`` are null: log or store them to follow up damaged files.  A
+    whose ``headers`` are null; ``take_stock`` logs and stores them.  A
     file is read as a whole, so archives should fit a task's memory.
     """
 
@@ -196,6 +216,24 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(run, "file string, offset bigint, length bigint, headers map<string,string>, http string, payload binary")
 
 
+def take_stock(archive: DataFrame, path: str) -> DataFrame:
+    """Store which records and gaps an archive has, and return the stored table without payloads.
+
+    The folder ``path`` then holds ``file, offset, length, headers, http``, so
+    the archives are read once.  Gaps, whose ``headers`` are null, are logged
+    with their number and bytes, and the longest ones by place.
+    """
+    archive.drop("payload").write.parquet(path)
+    stock = archive.sparkSession.read.parquet(path)
+    gaps = stock.where("headers IS NULL")
+    count, size = gaps.agg(F.count("*"), F.sum("length")).first()
+    if count:
+        log.warning("%d gaps with %d bytes in the archives; all are listed in %s", count, size, path)
+        for gap in gaps.orderBy(F.desc("length"), "file", "offset").limit(20).collect():
+            log.warning("gap of %d bytes at %d of %s", gap["length"], gap["offset"], gap["file"])
+    return stock
+
+
 def page_records(archive: DataFrame) -> DataFrame:
     """The pages of an archive: ``page_id, payload_bytes, payload_digest, record_type, refers_to``.
 

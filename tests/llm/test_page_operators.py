@@ -1,5 +1,7 @@
 """Web archives, main texts and vector search on small invented tables."""
 
+import gzip
+import os
 import random
 
 import numpy as np
@@ -27,6 +29,37 @@ def test_archives_round_trip_and_salvage(spark, scratch_dir):
     assert any("headers" not in r and r["offset"] == at for r in found)
 
 
+def one_member(count):
+    """A made-up archive whose records share one gzip member, as plain gzip of a file gives."""
+    draw = random.Random(1)
+    bodies = ["".join(draw.choices("abcdefgh ", k=3000)) for _ in range(count)]
+    records = "".join(f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: {i}\r\nContent-Length: {len(b)}\r\n\r\n{b}\r\n\r\n" for i, b in enumerate(bodies))
+    return gzip.compress(records.encode())
+
+
+def test_salvage_reads_a_cut_off_or_damaged_member_up_to_its_damage():
+    data = one_member(20)
+    assert len(list(warc.salvage(memoryview(data)))) == 20
+    cut = list(warc.salvage(memoryview(data[: len(data) * 3 // 4])))
+    ids = [int(r["headers"]["warc-record-id"]) for r in cut[:-1]]
+    assert ids == list(range(len(ids))) and len(ids) >= 14
+    assert "headers" not in cut[-1] and cut[-1]["length"] == len(data) * 3 // 4
+    half = len(data) // 2
+    damaged = list(warc.salvage(memoryview(data[:half] + b"\xff" * 300 + data[half + 300 :])))
+    assert sum("headers" in r for r in damaged) >= 9 and "headers" not in damaged[-1]
+
+
+def test_gaps_are_stored_and_logged(spark, scratch_dir, caplog):
+    folder = f"{scratch_dir}/damaged"
+    os.makedirs(folder)
+    with open(f"{folder}/one.warc.gz", "wb") as file:
+        file.write(one_member(3) + b"no archive" + one_member(2))
+    stock = warc.take_stock(warc.read_archives(spark, folder), f"{scratch_dir}/stock")
+    assert stock.where("headers IS NOT NULL").count() == 5
+    assert [r["length"] for r in stock.where("headers IS NULL").collect()] == [10]
+    assert "1 gaps with 10 bytes" in caplog.text
+
+
 def test_main_text_leaves_out_furniture():
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href=x>Menu</a></nav><div class="cookie-notice">We use cookies</div>
     <article><h1>Title &amp; more</h1><p>First <b>bold</b>
