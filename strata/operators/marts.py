@@ -107,9 +107,14 @@ def key_lookup(dim: DataFrame, natural: str, key: str, order: list[str]) -> Data
     return dim.where(F.col(natural).isNotNull()).groupBy(natural).agg(best).select(natural, F.col("__b")["__key"].alias(key))
 
 
-def transaction_fact(silver: DataFrame, profiles: DataFrame, categories: DataFrame) -> DataFrame:
-    """One fact row per Silver row with customer, category and date keys; unmatched keys are -99."""
-    customers = key_lookup(profiles, "customer_id", "customer_key", ["updated_at", "customer_key"])
+def transaction_fact(
+    silver: DataFrame, profiles: DataFrame, categories: DataFrame, prefer: tuple[str, ...] = ("updated_at", "customer_key")
+) -> DataFrame:
+    """One fact row per Silver row with customer, category and date keys; unmatched keys are -99.
+
+    Of several customers with one id, the greatest by the columns ``prefer`` counts.
+    """
+    customers = key_lookup(profiles, "customer_id", "customer_key", list(prefer))
     cats = key_lookup(
         categories.withColumnRenamed("category_name", "item_category"), "item_category", "category_code", ["category_code"]
     )

@@ -130,11 +130,14 @@ def events_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_integrity_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Not-null, unique and relationship tests over the customer and category dimensions and the fact."""
+    """The tests of the marts that a data folder gives."""
     cust = marts.customer_dimension(staged_profiles(spark, data_dir))
     cat = marts.category_dimension(read_table(spark, data_dir, "categories"))
-    fact = fact_rows(spark, data_dir)
-    silver_total = retail.silver_rows(spark, data_dir).count()
+    return mart_tests(cust, cat, fact_rows(spark, data_dir), retail.silver_rows(spark, data_dir).count())
+
+
+def mart_tests(cust: DataFrame, cat: DataFrame, fact: DataFrame, silver_total: int) -> DataFrame:
+    """Not-null, unique and relationship tests over the customer and category dimensions and the fact."""
     fixed = run_checks(
         [
             (cust, [not_null("customer_dim_key_not_null", "customer_key"), unique("customer_dim_key_unique", "customer_key")]),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.parsing import ACCEPTED_CATEGORIES
 from strata.operators import analytics, cleaning, sketches
+from strata.operators.outliers import far_from_usual
 from strata.plans.bronze import ensure_layers
 from strata.plans.retail import raw_transactions, silver_rows
 from strata.session import new_run_dir
@@ -185,3 +186,13 @@ def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_dedupe_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file, how many Silver rows a dedupe by latest delivery removes."""
     return analytics.dedupe_report(cleaning.clean_transactions(raw_transactions(spark, data_dir), carry=("source_file", "received_at")))
+
+
+def amount_outliers(spark: SparkSession, data_dir: str, limit: float = 3.5) -> DataFrame:
+    """Purchases whose amount is far from usual for their category, such as placeholders or misplaced decimals.
+
+    Rows without an accepted category are compared with each other.
+    """
+    rows = silver_rows(spark, data_dir).select("transaction_id", "customer_id", "purchase_date", "amount", "item_category")
+    category = F.when(F.col("item_category").isin(*ACCEPTED_CATEGORIES), F.col("item_category")).otherwise("")
+    return far_from_usual(rows, category, F.col("amount"), limit).withColumnRenamed("usual_value", "usual_amount")
