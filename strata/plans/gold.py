@@ -44,7 +44,7 @@ VALUE_TYPE = T.ArrayType(T.StructType([T.StructField("category", T.StringType())
 
 def segment_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train (k=5, k-means++, standardized amount) and store the model; one row per centroid."""
-    model = segment_model(spark, data_dir)
+    model = retail.train_segment_model(spark, data_dir)
     units = model.original_units()
     rows = [
         (
@@ -138,11 +138,8 @@ def davies_bouldin_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, store, reload in a new session and count rows the reloaded model assigns differently."""
     silver = silver_rows(spark, data_dir)
-    model = segment_model(spark, data_dir)
-    path = f"{new_run_dir(spark, 'model')}/customer_segments"
-    model.save(spark, path)
-    other = spark.newSession()
-    reloaded = SegmentModel.load(other, path)
+    model = retail.train_segment_model(spark, data_dir)
+    reloaded = retail.stored_segment_model(spark.newSession())
     equal = (
         reloaded.centers == model.centers
         and reloaded.shares == model.shares

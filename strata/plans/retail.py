@@ -11,11 +11,13 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.operators.cleaning import clean_transactions
 from strata.operators.kmeans import SegmentModel, fit_segments
-from strata.session import shared_root
-from strata.sources.storage import is_complete
+from strata.session import made_in_this_run, new_run_dir
+from strata.sources.catalog import declare_table, ensure_layer, table_location
+from strata.sources.storage import remove_folder
 from strata.sources.tables import read_table
 
 # Segmentation settings of the retail model: five clusters, at most 50 passes.
@@ -25,6 +27,17 @@ SEGMENT_SEED = 42
 SEGMENT_NUMERIC = ["amount"]
 SEGMENT_CATEGORY = "item_category"
 
+# Descriptions and labels of the three layers.
+LAYERS = {
+    "bronze": ("What shops uploaded, unchanged, so that every later table can be rebuilt from it", {"layer": "bronze", "domain": "retail"}),
+    "silver": ("Purchases with a positive amount and a real date, one typed row per landed record", {"layer": "silver", "domain": "retail"}),
+    "gold": ("Purchases with the customer segment that the current model gives them", {"layer": "gold", "domain": "retail"}),
+}
+
+# The one stored segmentation model, and the property that tells which rows it was trained on.
+MODEL_TABLE = "gold.customer_segments_model"
+MODEL_STATE = "trained_on"
+
 # Gold columns, in table order.
 GOLD_COLUMNS = (
     "transaction_id",
@@ -74,18 +87,46 @@ def fit_retail_model(silver: DataFrame, k: int = SEGMENT_K, seed: int = SEGMENT_
     )
 
 
-def segment_model(spark: SparkSession, data_dir: str, k: int = SEGMENT_K, seed: int = SEGMENT_SEED) -> SegmentModel:
-    """The stored segmentation model of a data folder.
+def ensure_layers(spark: SparkSession) -> None:
+    """Create those of the three layers that do not exist yet."""
+    for name, (description, labels) in LAYERS.items():
+        ensure_layer(spark, name, description, labels)
 
-    It is trained and stored once for each state of the landing files; changed
-    files have a model of their own.
-    """
+
+def training_state(spark: SparkSession, data_dir: str, k: int, seed: int) -> str:
+    """Names the landing files and settings that a model comes from."""
     state = files_state(raw_transactions(spark, data_dir))
-    name = hashlib.sha256(repr((state, k, seed)).encode()).hexdigest()[:16]
-    path = f"{shared_root(spark)}/models/customer_segments-{name}"
-    if not is_complete(spark, path):
-        fit_retail_model(silver_rows(spark, data_dir), k, seed).save(spark, path)
-    return SegmentModel.load(spark, path)
+    return hashlib.sha256(repr((state, k, seed)).encode()).hexdigest()[:16]
+
+
+def train_segment_model(spark: SparkSession, data_dir: str, k: int = SEGMENT_K, seed: int = SEGMENT_SEED) -> SegmentModel:
+    """Train the segmentation model and make it the one stored under its name, in place of any earlier one."""
+    state = training_state(spark, data_dir, k, seed)
+    model = fit_retail_model(silver_rows(spark, data_dir), k, seed)
+    path = f"{new_run_dir(spark, 'model')}/customer_segments"
+    model.save(spark, path)
+    ensure_layers(spark)
+    earlier = table_location(spark, MODEL_TABLE)
+    schema = T.StructType([T.StructField("value", T.StringType())])
+    description = "The customer segmentation model with its scaling and categories"
+    declare_table(spark, MODEL_TABLE, schema, path, description, {"layer": "gold", MODEL_STATE: state}, file_format="text")
+    if earlier and made_in_this_run(earlier):
+        remove_folder(spark, earlier)
+    return model
+
+
+def stored_segment_model(spark: SparkSession) -> SegmentModel:
+    """The segmentation model stored under its name."""
+    return SegmentModel.load(spark, table_location(spark, MODEL_TABLE))
+
+
+def segment_model(spark: SparkSession, data_dir: str, k: int = SEGMENT_K, seed: int = SEGMENT_SEED) -> SegmentModel:
+    """The stored segmentation model, trained anew if it comes from other landing files or settings."""
+    if spark.catalog.tableExists(MODEL_TABLE):
+        properties = {p["key"]: p["value"] for p in spark.sql(f"SHOW TBLPROPERTIES {MODEL_TABLE}").collect()}
+        if properties.get(MODEL_STATE) == training_state(spark, data_dir, k, seed):
+            return stored_segment_model(spark)
+    return train_segment_model(spark, data_dir, k, seed)
 
 
 def score(silver: DataFrame, model: SegmentModel, predicted_at: _dt.datetime | None = None) -> DataFrame:

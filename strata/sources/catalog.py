@@ -48,8 +48,9 @@ def declare_table(
     labels: dict[str, str] | None = None,
     column_comments: dict[str, str] | None = None,
     partition_by: tuple[str, ...] = (),
+    file_format: str = "parquet",
 ) -> None:
-    """Declare an external Parquet table over ``location``, replacing any earlier declaration.
+    """Declare an external table over ``location``, replacing any earlier declaration.
 
     Rows already stored there stay and are part of the table; ``load_overwrite``
     replaces them.
@@ -63,7 +64,7 @@ def declare_table(
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     props = f" TBLPROPERTIES ({_props(labels)})" if labels else ""
     spark.sql(
-        f"CREATE TABLE {name} ({cols}) USING parquet{parts} LOCATION {_quote(location)}"
+        f"CREATE TABLE {name} ({cols}) USING {file_format}{parts} LOCATION {_quote(location)}"
         f" COMMENT {_quote(description)}{props}"
     )
 
@@ -134,7 +135,7 @@ def expire(spark: SparkSession, table: str, column: str, as_of: _dt.date) -> lis
     for start in range(0, len(old), PARTITIONS_AT_ONCE):
         specs = ", ".join(f"PARTITION ({column} = DATE '{d}')" for d in old[start : start + PARTITIONS_AT_ONCE])
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+    location = table_location(spark, table)
     if made_in_this_run(location):
         expire_partitions(spark, location, column, keep_from)
     elif old:
@@ -142,6 +143,13 @@ def expire(spark: SparkSession, table: str, column: str, as_of: _dt.date) -> lis
     return old
 
 
+def table_location(spark: SparkSession, table: str) -> str | None:
+    """The folder of a declared table, or None if there is no such table."""
+    if not spark.catalog.tableExists(table):
+        return None
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+
+
 def load_overwrite(df: DataFrame, table: str) -> None:
     """Replace a declared table's rows, keeping its definition (columns are matched by name)."""
     spark = df.sparkSession

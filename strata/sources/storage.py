@@ -55,10 +55,10 @@ def read_ordered(spark: SparkSession, path: str, columns: tuple[str, ...]) -> Da
     return spark.read.parquet(path).select(*columns)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a finished write left its success mark under ``path``."""
-    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder on any Hadoop file system; only for files that this process made."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:

@@ -1,6 +1,7 @@
 """Named tables, the stored model, uploads by path and the reports on Silver, against hand-made rows."""
 
 import datetime as dt
+import os
 from itertools import combinations
 
 import pytest
@@ -10,10 +11,10 @@ from strata.operators.analytics import category_affinity, dedupe_report
 from strata.operators.cleaning import SILVER_COLUMNS
 from strata.operators.kmeans import SegmentModel
 from strata.operators.reports import segment_report
-from strata.plans import published, quality, silver
-from strata.plans.retail import raw_transactions, segment_model
+from strata.plans import gold, published, quality, silver
+from strata.plans.retail import MODEL_TABLE, raw_transactions, segment_model, train_segment_model
 from strata.session import new_run_dir
-from strata.sources.catalog import ensure_layer, publish_table, retention, set_retention, set_table_retention
+from strata.sources.catalog import ensure_layer, publish_table, retention, set_retention, set_table_retention, table_location
 from strata.sources.csv_lines import read_lines
 from strata.sources.storage import write_table
 
@@ -91,6 +92,14 @@ def test_the_model_follows_its_rows(spark, small_dir, scratch_dir):
     assert sum(segment_model(spark, f"{scratch_dir}/model").training["rows"]) == 2 * sum(before.training["rows"])
 
 
+def test_a_second_fit_leaves_one_model(spark, small_dir):
+    first = train_segment_model(spark, small_dir)
+    earlier = table_location(spark, MODEL_TABLE)
+    assert train_segment_model(spark, small_dir) == first == segment_model(spark, small_dir)
+    assert table_location(spark, MODEL_TABLE) != earlier and not os.path.exists(earlier.removeprefix("file:"))
+    assert gold.model_save_reload(spark, small_dir).first()[1:] == (0, True)
+
+
 def test_retention_defaults_can_be_set_and_cleared(spark):
     spark.sql("CREATE SCHEMA IF NOT EXISTS kept")
     assert retention(spark, "kept") == (None, None)
