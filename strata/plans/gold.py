@@ -91,13 +91,16 @@ def feature_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeanspp_seeding(spark: SparkSession, data_dir: str, k: int = retail.SEGMENT_K, seed: int = retail.SEGMENT_SEED) -> DataFrame:
     """The k-means++ picks over the training rows: one row per round with its z and category."""
-    template, points = prepare_training(training_frame(silver_rows(spark, data_dir)), retail.SEGMENT_NUMERIC, retail.SEGMENT_CATEGORY)
+    silver, schema = silver_rows(spark, data_dir), "seed_round int, amount_z double, item_category string"
+    if silver.isEmpty():
+        return spark.createDataFrame([], schema)
+    template, points = prepare_training(training_frame(silver), retail.SEGMENT_NUMERIC, retail.SEGMENT_CATEGORY)
     try:
         picks = kmeanspp_seeds(template, points, k, seed)
     finally:
         points.unpersist()
     rows = [(i + 1, float(p[0][0]), p[1]) for i, p in enumerate(picks)]
-    return spark.createDataFrame(rows, "seed_round int, amount_z double, item_category string")
+    return spark.createDataFrame(rows, schema)
 
 
 def fixed_model(silver: DataFrame, centroids=FIXED_CENTROIDS) -> SegmentModel:
@@ -256,6 +259,8 @@ def customer_level_segmentation(spark: SparkSession, data_dir: str, k: int = 5,
     ensure_checkpoint_dir(spark)
     customers = customers.checkpoint(eager=True)
     features = ["recency_days", "frequency", "monetary"]
+    if customers.isEmpty():
+        return customers.withColumn("customer_segment", F.lit(None).cast("long"))
     template, points = prepare_training(customers, features, None)
     try:
         model = fit_prepared(template, points, k, retail.SEGMENT_MAX_ITER, seed)
@@ -266,7 +271,11 @@ def customer_level_segmentation(spark: SparkSession, data_dir: str, k: int = 5,
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str, ks=range(2, 9)) -> DataFrame:
     """Fit k = 2..8 over one prepared point set; report each fit's metrics to choose k."""
-    template, points = prepare_training(training_frame(silver_rows(spark, data_dir)), retail.SEGMENT_NUMERIC, retail.SEGMENT_CATEGORY)
+    silver = silver_rows(spark, data_dir)
+    schema = "k int, clusters int, iterations int, converged boolean, mean_squared_distance double, davies_bouldin_index double"
+    if silver.isEmpty():
+        return spark.createDataFrame([], schema)
+    template, points = prepare_training(training_frame(silver), retail.SEGMENT_NUMERIC, retail.SEGMENT_CATEGORY)
     rows = []
     try:
         for k in ks:
@@ -275,9 +284,7 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str, ks=range(2, 9)) -> DataFr
             rows.append((k, m.k, t["iterations"], bool(t["converged"]), t["mean_squared_distance"], t["davies_bouldin_index"]))
     finally:
         points.unpersist()
-    return spark.createDataFrame(
-        rows, "k int, clusters int, iterations int, converged boolean, mean_squared_distance double, davies_bouldin_index double"
-    )
+    return spark.createDataFrame(rows, schema)
 
 
 def rescore_partitions(
@@ -303,5 +310,5 @@ def gold_incremental_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = silver_jobs.read_silver(spark, silver_path)
     rescore_partitions(spark, stored, model, gold_path, dates)
     rescore_partitions(spark, stored, model, gold_path, dates)
-    return storage.read_ordered(spark, gold_path, GOLD_COLUMNS)
+    return storage.read_ordered(spark, gold_path, GOLD_COLUMNS, retail.score(stored, model).schema)
 

@@ -19,6 +19,8 @@ from strata.sources.tables import RAW_COLUMNS
 
 SILVER_TABLE = "silver.cleaned_transactions"
 SILVER_PARTITION = ("purchase_date",)
+SILVER_SCHEMA = """transaction_id string, customer_id string, signup_date date, purchase_date date, amount decimal(38,9),
+    item_category string, is_returned boolean, days_to_first_purchase bigint, _processed_at timestamp"""
 SILVER_CLUSTER = ("item_category",)
 MONTHLY_COLUMNS = (*cleaning.SILVER_COLUMNS, "purchase_month")
 
@@ -53,7 +55,7 @@ def publish_silver(silver: DataFrame, path: str) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    return storage.read_ordered(spark, path, cleaning.SILVER_COLUMNS)
+    return storage.read_ordered(spark, path, cleaning.SILVER_COLUMNS, SILVER_SCHEMA)
 
 
 def silver_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def silver_monthly_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly = silver_rows(spark, data_dir).withColumn("purchase_month", storage.month_key("purchase_date"))
     path = f"{new_run_dir(spark, 'silver-monthly')}/silver/cleaned_transactions_monthly"
     storage.write_table(monthly, path, ("purchase_month",), SILVER_CLUSTER)
-    return storage.read_ordered(spark, path, MONTHLY_COLUMNS)
+    return storage.read_ordered(spark, path, MONTHLY_COLUMNS, f"{SILVER_SCHEMA}, purchase_month date")
 
 
 def dedupe_latest_transaction(spark: SparkSession, data_dir: str) -> DataFrame:

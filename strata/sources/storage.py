@@ -12,6 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _prepare(df: DataFrame, partition_by: tuple[str, ...], cluster_by: tuple[str, ...]) -> DataFrame:
@@ -50,9 +51,12 @@ def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...],
     return path
 
 
-def read_ordered(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
-    """Read a stored table and restore the declared column order (partition columns move last on disk)."""
-    return spark.read.parquet(path).select(*columns)
+def read_ordered(spark: SparkSession, path: str, columns: tuple[str, ...], schema: str | T.StructType) -> DataFrame:
+    """Read a stored table and restore the declared column order (partition columns move last on disk).
+
+    The schema is given because a partitioned table without rows has no files to tell it.
+    """
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
