@@ -13,7 +13,8 @@ Scale design
 * A centroid's category part is a vector of shares ``p``.  A row's squared
   distance is ``sum((z - c)^2) + sum(p^2) + [category known] * (1 - 2 p[category])``,
   so no vector column is ever built.  The per-category term comes from a
-  vocabulary table (one row per category, ``k`` numbers).  Spark broadcasts it
+  vocabulary table (one row per category, ``k`` numbers).  Training points name
+  their category by its place in the vocabulary, so that passes move no texts.  Spark broadcasts it
   where its size in bytes allows; otherwise it is joined by shuffle, where
   adaptive execution splits hot categories.
 * k-means++ seeding picks each centre with one aggregate: every point draws
@@ -42,6 +43,7 @@ from strata.session import ensure_checkpoint_dir
 CENTRE_DECIMALS = 9
 
 _CAT = "__seg_category"
+_INDEX = "__seg_index"
 _ADJ = "__seg_adjust"
 _W = "__seg_weight"
 
@@ -81,17 +83,18 @@ class SegmentModel:
                 out.append(((x - F.lit(self.means[i])) / F.lit(sd)).alias(_z_name(i)))
         return out
 
-    def _vocabulary_frame(self, spark: SparkSession, shares: np.ndarray) -> DataFrame:
+    def _vocabulary_frame(self, spark: SparkSession, shares: np.ndarray, by_index: bool) -> DataFrame:
         adjust = (1.0 - 2.0 * shares).T if len(self.vocabulary) else np.zeros((0, len(shares)))
-        table = pa.table({_CAT: pa.array(self.vocabulary, pa.string()), _ADJ: pa.array(adjust.tolist(), pa.list_(pa.float64()))})
+        names = pa.array(range(len(self.vocabulary)), pa.int32()) if by_index else pa.array(self.vocabulary, pa.string())
+        table = pa.table({_CAT: names, _ADJ: pa.array(adjust.tolist(), pa.list_(pa.float64()))})
         # Of an Arrow table Spark knows the size, so it can choose the join.
         return spark.createDataFrame(table)
 
     def _with_distances(self, df: DataFrame, centers: np.ndarray, shares: np.ndarray, z_ready: bool) -> DataFrame:
         """Add ``__seg_d2`` (array of k squared distances) to ``df``.
 
-        ``df`` must hold the z columns when ``z_ready``; otherwise they are
-        computed from the model's numeric columns.
+        ``df`` must hold the z columns and the category's index when ``z_ready``;
+        otherwise the model's own columns are used.
         """
         spark = df.sparkSession
         d = len(self.numeric_cols)
@@ -99,8 +102,8 @@ class SegmentModel:
         sumsq = (shares**2).sum(axis=1) if shares.size else np.zeros(len(centers))
         known = self.category_col is not None and bool(self.vocabulary)
         if known:
-            vocab = self._vocabulary_frame(spark, shares)
-            base = base.join(vocab, base[self.category_col] == vocab[_CAT], "left").drop(_CAT)
+            vocab = self._vocabulary_frame(spark, shares, by_index=z_ready)
+            base = base.join(vocab, base[_INDEX if z_ready else self.category_col] == vocab[_CAT], "left").drop(_CAT)
         else:
             base = base.withColumn(_ADJ, F.lit(None).cast("array<double>"))
 
@@ -310,7 +313,7 @@ def kmeanspp_seeds(model: SegmentModel, points: DataFrame, k: int, seed: int) ->
 def _lloyd_pass(model: SegmentModel, points: DataFrame, centers: np.ndarray, shares: np.ndarray):
     d = len(model.numeric_cols)
     scored = model._with_distances(points, centers, shares, z_ready=True)
-    group = [F.col("__seg_j")] + ([F.col(model.category_col)] if model.category_col else [])
+    group = [F.col("__seg_j")] + ([F.col(_INDEX)] if model.category_col else [])
     rows = (
         scored.withColumn("__seg_j", SegmentModel._argmin())
         .groupBy(*group)
@@ -326,10 +329,8 @@ def _lloyd_pass(model: SegmentModel, points: DataFrame, centers: np.ndarray, sha
         n[j] += r["n"]
         for i in range(d):
             sums[j, i] += r[f"s{i}"]
-        if model.category_col is not None and r[model.category_col] is not None:
-            idx = _index_of(model.vocabulary, r[model.category_col])
-            if idx is not None:
-                cat_n[j, idx] += r["n"]
+        if model.category_col is not None and r[_INDEX] is not None:
+            cat_n[j, r[_INDEX]] += r["n"]
     new_c, new_s = centers.copy(), shares.copy()
     for j in range(k):
         if n[j] > 0:
@@ -378,7 +379,12 @@ def prepare_training(df: DataFrame, numeric_cols: list[str], category_col: str |
         found = raw_points.select(category_col).where(F.col(category_col).isNotNull()).distinct().collect()
         vocabulary = sorted(r[0] for r in found)
     template = SegmentModel(list(numeric_cols), category_col, means, sds, vocabulary, [], [])
-    return template, raw_points.select("*", *template.z_columns()).persist()
+    points = raw_points.select("*", *template.z_columns())
+    if category_col is not None:
+        index = pa.table({_CAT: pa.array(vocabulary, pa.string()), _INDEX: pa.array(range(len(vocabulary)), pa.int32())})
+        index = spark.createDataFrame(index)
+        points = points.join(index, points[category_col] == index[_CAT], "left").drop(_CAT)
+    return template, points.persist()
 
 
 def fit_prepared(

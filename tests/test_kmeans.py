@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import reports
-from strata.operators.kmeans import SegmentModel, fit_segments, kmeanspp_seeds, prepare_training
+from strata.operators.kmeans import SegmentModel, fit_prepared, fit_segments, kmeanspp_seeds, prepare_training
 
 SD = math.sqrt(10100 / 3)
 
@@ -121,3 +121,22 @@ def test_model_round_trip(spark, scratch_dir):
     model.save(spark, path)
     again = SegmentModel.load(spark.newSession(), path)
     assert again == model
+
+
+def test_passes_return_no_category_texts(spark, monkeypatch):
+    # Made-up categories with long texts, as free text in the category field gives.
+    rows = [(float(i), f"{i % 40:02d}" + "x" * 1000) for i in range(200)]
+    template, points = prepare_training(spark.createDataFrame(rows, "amount double, item_category string"), ["amount"], "item_category")
+    texts, collect = [], type(points).collect
+
+    def counted(df):
+        found = collect(df)
+        texts.append(str(found).count("x" * 1000))
+        return found
+
+    monkeypatch.setattr(type(points), "collect", counted)
+    model = fit_prepared(template, points, 3)
+    points.unpersist()
+    assert sum(model.training["rows"]) == 200
+    # Only the seeds name their categories.
+    assert sum(texts) <= 3
