@@ -7,6 +7,9 @@ from strata.functions.parsing import (
     WHITE_SPACE,
     is_number_text,
     null_token,
+    padded_bool,
+    padded_date,
+    padded_decimal,
     parse_bool,
     parse_decimal,
     parse_double,
@@ -21,6 +24,9 @@ __all__ = [
     "WHITE_SPACE",
     "is_number_text",
     "null_token",
+    "padded_bool",
+    "padded_date",
+    "padded_decimal",
     "parse_bool",
     "parse_decimal",
     "parse_double",

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from strata.functions.parsing import (
     null_token,
-    parse_bool,
-    parse_decimal,
-    strict_date,
+    padded_bool,
+    padded_date,
+    padded_decimal,
     strip,
 )
 
@@ -49,17 +49,18 @@ def run_timestamp(at: _dt.datetime | None = None) -> Column:
 
 
 def typed_columns(raw: DataFrame) -> dict[str, Column]:
-    """The Silver value of each business column before imputation and filtering."""
-    purchase = strict_date(strip("purchase_date"))
-    signup = strict_date(null_token(strip("signup_date")))
+    """The Silver value of each business column before imputation and filtering.
+
+    The NULL token is no date, number or flag, so it becomes null like other such text.
+    """
     return {
         "transaction_id": F.col("transaction_id"),
         "customer_id": F.col("customer_id"),
-        "signup_date": signup,
-        "purchase_date": purchase,
-        "amount": parse_decimal(strip("amount")),
+        "signup_date": padded_date("signup_date"),
+        "purchase_date": padded_date("purchase_date"),
+        "amount": padded_decimal("amount"),
         "item_category": strip("item_category"),
-        "is_returned": parse_bool(null_token(strip("is_returned"))),
+        "is_returned": padded_bool("is_returned"),
     }
 
 
@@ -100,12 +101,12 @@ def reject_reason() -> Column:
     """The first Silver rule a raw row fails, or null when Silver keeps it."""
     purchase_text = strip("purchase_date")
     amount_text = strip("amount")
-    amount = parse_decimal(amount_text)
+    amount = padded_decimal("amount")
     missing_purchase = purchase_text.isNull() | purchase_text.isin("", "NULL")
     missing_amount = amount_text.isNull() | amount_text.isin("", "NULL")
     return (
         F.when(missing_purchase, F.lit("missing_purchase_date"))
-        .when(strict_date(purchase_text).isNull(), F.lit("invalid_purchase_date"))
+        .when(padded_date("purchase_date").isNull(), F.lit("invalid_purchase_date"))
         .when(missing_amount, F.lit("missing_amount"))
         .when(amount.isNull(), F.lit("invalid_amount"))
         .when(amount <= 0, F.lit("non_positive_amount"))

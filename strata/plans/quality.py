@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.parsing import ACCEPTED_CATEGORIES, is_number_text, parse_decimal, strip
+from strata.functions.parsing import ACCEPTED_CATEGORIES, padded_decimal, strip
 from strata.operators import checks
 from strata.operators.checks import accepted_values, not_null, run_checks, satisfies, unique
 from strata.operators.cleaning import clean_transactions, latest_per_id
@@ -50,8 +50,7 @@ def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_counts(bronze: DataFrame) -> DataFrame:
     """Bronze rows with an invalid amount and with a missing purchase date (one row)."""
-    amount = F.when(strip("amount") != "NULL", strip("amount"))
-    invalid_amount = amount.isNull() | ~is_number_text(amount) | parse_decimal(amount).isNull() | (parse_decimal(amount) <= 0)
+    invalid_amount = ~F.coalesce(padded_decimal("amount") > 0, F.lit(False))
     purchase = strip("purchase_date")
     missing_purchase = F.col("purchase_date").isNull() | purchase.isin("", "NULL")
     return bronze.agg(

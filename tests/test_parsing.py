@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.functions import parsing as P
+from strata.operators.cleaning import typed_columns
+from strata.sources.tables import RAW_COLUMNS
 
 
 def one(spark, expr, value):
@@ -88,3 +90,25 @@ def test_parse_bool(spark, text, expected):
 
 def test_number_text_ignores_trailing_line_break_untrimmed(spark):
     assert one(spark, P.is_number_text, "5\n") is False
+
+
+def test_padded_text_is_parsed_as_its_trimmed_text(spark):
+    texts = ["2024-3-5", "2024-02-30", "0000-01-01", "5", "-1.50", "1e3", ".5", "5.", "9" * 30, "NaN", "0x1", "True", "fALSE", "yes", "NULL", "", "a\nb"]
+    pads = ["", " ", "\n", "\u3000", "\u0085", " \u00a0\t", "\x00", "\ufeff"]
+    df = spark.createDataFrame([(a + t + b,) for t in texts for a in pads for b in pads] + [(None,)], "v string")
+    trimmed = F.btrim("v", F.lit(P.WHITE_SPACE))
+    pairs = [
+        (P.strip("v"), trimmed),
+        (P.padded_date("v"), P.strict_date(trimmed)),
+        (P.padded_decimal("v"), P.parse_decimal(trimmed)),
+        (P.padded_bool("v"), P.parse_bool(trimmed)),
+    ]
+    for found, expected in pairs:
+        assert df.where(~found.eqNullSafe(expected)).collect() == []
+
+
+def test_cleaning_trims_each_text_at_most_once(spark):
+    raw = spark.createDataFrame([], ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    for value in typed_columns(raw).values():
+        plan = raw.select(value.alias("value"))._jdf.queryExecution().analyzed().toString()
+        assert plan.count("trim(") <= 1
