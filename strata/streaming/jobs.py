@@ -55,12 +55,9 @@ INGEST_COLUMNS = [*SILVER_COLUMNS, "source_file", "customer_segment"]
 
 
 def first_deliveries(batch: DataFrame, processed: DataFrame | None) -> DataFrame:
-    """Rows of each file's first delivery in the batch, for files not processed before."""
-    first = batch.groupBy("source_file").agg(F.min("received_at").alias("__first"))
-    rows = batch.join(first, "source_file").where(F.col("received_at") == F.col("__first")).drop("__first")
-    if processed is not None:
-        rows = rows.join(processed.select("source_file").distinct(), "source_file", "left_anti")
-    return rows
+    """The first delivery (source_file, received_at) of each file in the batch that was not processed before."""
+    first = batch.groupBy("source_file").agg(F.min("received_at").alias("received_at"))
+    return first if processed is None else first.join(processed, "source_file", "left_anti")
 
 
 def run_file_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str, model: SegmentModel, files_per_batch: int | None = None) -> DataFrame:
@@ -70,13 +67,12 @@ def run_file_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str
     gold = BatchTable(spark, f"{out}/gold", INGEST_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = first_deliveries(batch, files.read(before=batch_id)).persist()
+        # Written first, so that the rows are read and cleaned only once, for Silver; Gold scores what Silver holds.
+        files.write(first_deliveries(batch, files.read(before=batch_id)), batch_id)
+        rows = batch.join(files.read_batch(batch_id, batch.schema), ["source_file", "received_at"], "left_semi")
         cleaned = clean_transactions(rows, carry=("source_file",))
         silver.write(cleaned, batch_id)
-        scored = model.transform(cleaned, "customer_segment")
-        gold.write(scored, batch_id)
-        files.write(rows.select("source_file", "received_at").distinct(), batch_id)
-        rows.unpersist()
+        gold.write(model.transform(silver.read_batch(batch_id, cleaned.schema), "customer_segment"), batch_id)
 
     run_batches(file_stream(spark, landing, RAW_SCHEMA, files_per_batch), checkpoint, handle)
     return gold.read()

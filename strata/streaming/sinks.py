@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH = "_batch"
 
@@ -48,3 +49,8 @@ class BatchTable:
         if before is not None:
             df = df.where(F.col(BATCH) < before)
         return df.select(*self.columns)
+
+    def read_batch(self, batch_id: int, schema: T.StructType) -> DataFrame:
+        """The rows that one micro-batch wrote; ``schema`` has their types, since a batch may have written none."""
+        stored = T.StructType([*[schema[c] for c in self.columns], T.StructField(BATCH, T.LongType())])
+        return self.spark.read.schema(stored).parquet(self.path).where(F.col(BATCH) == batch_id).select(*self.columns)

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 from pathlib import Path
 
@@ -112,6 +113,24 @@ def test_late_cutoff_stream_equals_batch_rule(spark, small_dir, scratch_dir):
     assert sorted(streamed.collect()) == sorted(batch.collect())
 
 
+def test_file_ingest_scores_the_silver_rows_it_stored(spark, scratch_dir):
+    root = f"{scratch_dir}/file-ingest"
+    scored_from = []
+
+    class OneSegment:
+        def transform(self, df, output_col):
+            scored_from.extend(df.inputFiles())
+            return df.withColumn(output_col, F.lit(1).cast("long"))
+
+    # Made-up purchases: the first file has no valid amount, and the last is the second delivered again.
+    for day, (name, amount) in enumerate([("a.csv", "none"), ("b.csv", "5"), ("b.csv", "7")], 1):
+        row = ("T1", "C-1", None, "2024-03-10", amount, "Home", "TRUE", name, dt.datetime(2024, 4, day, 12))
+        spark.createDataFrame([row], jobs.RAW_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    gold = jobs.run_file_ingest(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt", OneSegment(), 1)
+    assert [(r["source_file"], int(r["amount"]), r["customer_segment"]) for r in gold.collect()] == [("b.csv", 5, 1)]
+    assert scored_from and all("/out/silver/" in f for f in scored_from)
+
+
 def test_uploaded_csv_files_stream_to_the_rows_of_a_batch(spark, scratch_dir):
     root = Path(f"{scratch_dir}/csv-uploads")
     (root / "landing").mkdir(parents=True)
