@@ -103,8 +103,11 @@ def run_transaction_dedupe(spark: SparkSession, landing: str, out: str, checkpoi
 
 # ----- daily sales with a late-arrival cutoff -------------------------------------------------------
 
+DAILY_SALES_COLUMNS = ["purchase_date", "transactions", "revenue", "late_rows"]
+
+
 def late_cutoff_sales(stream: DataFrame, grace_days: int = 2) -> DataFrame:
-    """Streaming aggregate of clean revenue per purchase date; rows received after the grace period count as late."""
+    """Clean revenue per purchase date; rows received after the grace period count as late."""
     cleaned = clean_transactions(stream, carry=("received_at",))
     deadline = utc_midnight_after("purchase_date", grace_days + 1)
     on_time = F.col("received_at") < deadline
@@ -116,22 +119,18 @@ def late_cutoff_sales(stream: DataFrame, grace_days: int = 2) -> DataFrame:
 
 
 def run_late_cutoff_sales(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
-    """Maintain the per-date totals with checkpointed aggregation state (complete output, rewritten per batch)."""
-    path = f"{out}/daily_sales"
+    """Maintain the per-date totals: each batch stores its own totals, and the result adds them up.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    sales = late_cutoff_sales(file_stream(spark, landing, RAW_SCHEMA, files_per_batch))
-    query = (
-        sales.writeStream.outputMode("complete")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    Unlike aggregation state, which every batch rewrites in as many files as there are
+    shuffle partitions, this costs one small write per batch.
+    """
+    totals = BatchTable(spark, f"{out}/daily_sales", DAILY_SALES_COLUMNS)
+    run_batches(
+        file_stream(spark, landing, RAW_SCHEMA, files_per_batch), checkpoint, lambda b, i: totals.write(late_cutoff_sales(b), i)
     )
-    query.awaitTermination()
-    return spark.read.parquet(path)
+    sums = [F.sum(c).alias(c) for c in ("transactions", "late_rows")]
+    revenue = F.sum("revenue").cast("decimal(38,9)").alias("revenue")
+    return totals.read().groupBy("purchase_date").agg(*sums, revenue).select(*DAILY_SALES_COLUMNS)
 
 
 # ----- per-delivery quality --------------------------------------------------------------------------

@@ -113,6 +113,18 @@ def test_late_cutoff_stream_equals_batch_rule(spark, small_dir, scratch_dir):
     assert sorted(streamed.collect()) == sorted(batch.collect())
 
 
+def test_late_cutoff_stream_writes_no_state_per_shuffle_partition(spark, scratch_dir):
+    root = f"{scratch_dir}/late-totals"
+    # Made-up purchases of one day: two in time, in different files, and one too late.
+    for day, amount in ((10, "5"), (11, "7"), (20, "9")):
+        row = (f"T{day}", "C-1", None, "2024-03-10", amount, "Home", "TRUE", f"{day}.csv", dt.datetime(2024, 3, day, 12, tzinfo=dt.timezone.utc))
+        spark.createDataFrame([row], jobs.RAW_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        sales = jobs.run_late_cutoff_sales(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt")
+    assert [(r["transactions"], int(r["revenue"]), r["late_rows"]) for r in sales.collect()] == [(2, 12, 1)]
+    assert sales.schema["revenue"].dataType.simpleString() == "decimal(38,9)"
+    assert not os.path.exists(f"{root}/ckpt/state")
+
+
 def test_file_ingest_scores_the_silver_rows_it_stored(spark, scratch_dir):
     root = f"{scratch_dir}/file-ingest"
     scored_from = []
