@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _PLAIN = r'[^",][^,]*+'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})?"
-# A whole well-formed line: fields separated by commas.
-LINE_PATTERN = f"^{_FIELD}(?:,{_FIELD})*+\\z"
 # One field together with the comma before it (a comma is prepended to the line).
 FIELD_PATTERN = f",({_QUOTED}|{_PLAIN}|)"
 
@@ -34,10 +32,9 @@ def _unquote(field: Column) -> Column:
     )
 
 
-def split_fields(line: Column) -> Column:
-    """The unquoted fields of a well-formed line, as an array of strings."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, _unquote)
+def line_pattern(fields: int) -> str:
+    """Matches a whole well-formed line of so many fields separated by commas."""
+    return f"^{_FIELD}(?:,{_FIELD}){{{fields - 1}}}\\z"
 
 
 def parse_lines(lines: DataFrame, columns: list[str], header_lines: int = 1) -> tuple[DataFrame, DataFrame]:
@@ -50,14 +47,14 @@ def parse_lines(lines: DataFrame, columns: list[str], header_lines: int = 1) ->
     """
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     body = lines.where(F.col("line_number") > header_lines).withColumn("__text", text).where(F.col("__text") != "")
-    ok = F.col("__text").rlike(LINE_PATTERN)
-    fields = F.when(ok, split_fields(F.col("__text")))
-    staged = body.withColumn("__fields", fields)
-    good = F.col("__fields").isNotNull() & (F.size("__fields") == len(columns))
-    rows = staged.where(good).select(
-        *[F.get("__fields", F.lit(i)).alias(c) for i, c in enumerate(columns)], "source_file", F.col("line_number").cast("long")
+    # The pattern alone tells the two apart, so only good lines are split, and only once.
+    good = F.col("__text").rlike(line_pattern(len(columns)))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("__text")), F.lit(FIELD_PATTERN), 1)
+    number = F.col("line_number").cast("long").alias("line_number")
+    rows = body.where(good).select("source_file", number, fields.alias("__fields")).select(
+        *[_unquote(F.get("__fields", F.lit(i))).alias(c) for i, c in enumerate(columns)], "source_file", "line_number"
     )
-    quarantine = staged.where(~good).select("source_file", F.col("line_number").cast("long"), "line")
+    quarantine = body.where(~good).select("source_file", number, "line")
     return rows, quarantine
 
 

@@ -208,11 +208,10 @@ def run_csv_ingest(
             names = names.join(done, "source_file", "left_anti")
         # Written first, so that a replay of this batch takes the same files.
         files.write(names, batch_id)
-        fresh = number_lines(batch).join(names, ["source_file", "file"], "left_semi").persist()
+        fresh = number_lines(batch).join(names, ["source_file", "file"], "left_semi")
         rows, quarantine = parse_lines(fresh, list(RAW_COLUMNS))
         rows_sink.write(rows, batch_id)
         quarantine_sink.write(quarantine, batch_id)
-        fresh.unpersist()
 
     reader = spark.readStream.schema("value string, source_file string" if named_folders else "value string")
     if files_per_batch:

@@ -68,6 +68,16 @@ def test_csv_lines_match_brute_force(spark, small_dir, data_root):
         assert sorted(map(tuple, quarantine.collect()), key=key) == sorted(exp_q, key=key)
 
 
+def test_csv_lines_are_split_once_and_only_where_well_formed(spark):
+    # Made-up lines: a header, a good line, one with too few fields and one with too many.
+    lines = [("a.csv", n, line) for n, line in enumerate(["header", '1,"a,""b""",,4,5,6,', "1,2,3,4,5,6", "1,2,3,4,5,6,7,8"], 1)]
+    rows, quarantine = parse_lines(spark.createDataFrame(lines, "source_file string, line_number long, line string"), list(RAW_COLUMNS))
+    assert [tuple(r) for r in rows.collect()] == [("1", 'a,"b"', None, "4", "5", "6", None, "a.csv", 2)]
+    assert [r["line_number"] for r in quarantine.collect()] == [3, 4]
+    splits = [df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") for df in (rows, quarantine)]
+    assert splits == [1, 0]
+
+
 def land(spark, df, folder, groups):
     """Write one Parquet folder per group value, oldest first (file times set in order)."""
     paths = []
