@@ -101,13 +101,21 @@ class SegmentModel:
         base = df if z_ready else df.select("*", *self.z_columns())
         sumsq = (shares**2).sum(axis=1) if shares.size else np.zeros(len(centers))
         known = self.category_col is not None and bool(self.vocabulary)
-        if known:
+        # Seeds have one category each at most, which needs no table of the whole vocabulary.
+        single = known and z_ready and bool(((shares != 0).sum(axis=1) <= 1).all())
+        if single:
+            base = base.withColumn(_ADJ, F.lit(None))
+        elif known:
             vocab = self._vocabulary_frame(spark, shares, by_index=z_ready)
             base = base.join(vocab, base[_INDEX if z_ready else self.category_col] == vocab[_CAT], "left").drop(_CAT)
         else:
             base = base.withColumn(_ADJ, F.lit(None).cast("array<double>"))
 
         def adj(j: int) -> Column:
+            if single:
+                own = [F.col(_INDEX) == F.lit(int(i)) for i in np.flatnonzero(shares[j])]
+                other = F.when(F.col(_INDEX).isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0))
+                return F.when(own[0], F.lit(float(1.0 - 2.0 * shares[j].max()))).otherwise(other) if own else other
             return F.coalesce(F.col(_ADJ)[j], F.lit(0.0)) if known else F.lit(0.0)
 
         dists = []

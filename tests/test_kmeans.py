@@ -140,3 +140,16 @@ def test_passes_return_no_category_texts(spark, monkeypatch):
     assert sum(model.training["rows"]) == 200
     # Only the seeds name their categories.
     assert sum(texts) <= 3
+
+
+def test_seeding_needs_no_table_of_the_vocabulary(spark, monkeypatch):
+    df = rows(spark, ["A", "B", None, "B"])
+    template, points = prepare_training(df, ["amount"], "item_category")
+    expected = kmeanspp_seeds(template, points, 4, seed=5)
+    monkeypatch.setattr(SegmentModel, "_vocabulary_frame", lambda *_, **__: pytest.fail("the vocabulary was sent"))
+    assert kmeanspp_seeds(template, points, 4, seed=5) == expected
+    # Squared distances to a first centre in category B and a second without a category.
+    found = template._with_distances(points, np.array([[0.0], [0.0]]), np.array([[0.0, 1.0], [0.0, 0.0]]), z_ready=True)
+    offsets = {r["item_category"]: [round(d - r["__seg_z0"] ** 2, 9) for d in r["__seg_d2"]] for r in found.collect()}
+    points.unpersist()
+    assert offsets == {"A": [2.0, 1.0], "B": [0.0, 1.0], None: [1.0, 0.0]}
